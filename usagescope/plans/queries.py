@@ -5,9 +5,12 @@ them. Each reads the raw tables, types them, and applies the operator with its d
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
-from usagescope.operators import activity, dashboard, features, quality, retention, sampling, value
+from usagescope.operators import activity, approx, dashboard, features, quality, retention, sampling, value
+from usagescope.plans import jobs
 from usagescope.sources import (
     BankTables,
     conform_customers as _conform_customers,
@@ -320,3 +323,45 @@ def assign_test_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def assign_row_ids(spark: SparkSession, root: str) -> DataFrame:
     return sampling.assign_row_ids(read_bank_tables(spark, root).uses, "usage_id", 1)
+
+
+# Estimates
+
+
+def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_monthly_active_users(typed_tables(spark, root).logins)
+
+
+def approx_feature_reach(spark: SparkSession, root: str) -> DataFrame:
+    return approx.approx_feature_reach(typed_tables(spark, root).uses)
+
+
+def approx_session_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return approx.approx_session_quantiles(t.logins, t.customers, "province")
+
+
+def approx_amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return approx.approx_amount_percentiles(t.transactions, t.customers, "account_type")
+
+
+# Whole jobs
+
+
+def run_sql_over_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The SQL entry point, run with a parameterised statement: monthly gross value of one account type."""
+    return jobs.run_sql(
+        spark,
+        typed_tables(spark, root),
+        "SELECT date_format(t.transaction_date, 'yyyy-MM') AS month, COUNT(*) AS transactions, "
+        "SUM(t.amount) AS revenue FROM transactions t JOIN customers c ON c.customer_id = t.customer_id "
+        "WHERE c.account_type = :tier AND t.transaction_date <= :as_of GROUP BY 1",
+        tier="Premium",
+        as_of=datetime.date(2026, 6, 30),
+    )
+
+
+def run_behaviour_analyses(spark: SparkSession, root: str) -> DataFrame:
+    """Every result set of the ten behavioural tasks, as one long table (see `jobs.behaviour_results`)."""
+    return jobs.behaviour_results(typed_tables(spark, root))
