@@ -9,7 +9,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagescope.operators import activity, approx, dashboard, features, quality, retention, sampling, value
+from usagescope.operators import activity, approx, dashboard, features, models, quality, retention, sampling, value
 from usagescope.plans import jobs
 from usagescope.sources import (
     BankTables,
@@ -365,3 +365,30 @@ def run_sql_over_tables(spark: SparkSession, root: str) -> DataFrame:
 def run_behaviour_analyses(spark: SparkSession, root: str) -> DataFrame:
     """Every result set of the ten behavioural tasks, as one long table (see `jobs.behaviour_results`)."""
     return jobs.behaviour_results(typed_tables(spark, root))
+
+
+# Models and signals
+
+
+def customer_behaviour_segments(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return models.customer_behaviour_segments(t.customers, t.logins, t.transactions, t.uses)
+
+
+def churn_risk_model(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return models.churn_risk_model(t.customers, t.logins, t.transactions, t.uses)
+
+
+def dormancy_early_warning(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return models.dormancy_early_warning(t.customers, t.logins, t.uses)
+
+
+def next_feature_prediction(spark: SparkSession, root: str) -> DataFrame:
+    return models.next_feature_prediction(typed_tables(spark, root).uses)
+
+
+def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return models.customer_value_forecast(t.customers, t.logins, t.transactions)
