@@ -35,3 +35,9 @@ def sf001() -> str:
 @pytest.fixture(scope="session")
 def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")
