@@ -133,8 +133,8 @@ def feature_co_usage(uses: DataFrame) -> DataFrame:
 
 
 def _journey_runs(uses: DataFrame, length: int, span: int) -> DataFrame:
-    u = unique_uses(uses).select("customer_id", "usage_date", "usage_id", "feature_name")
-    return ordered_runs(u, ["customer_id", "usage_date"], "usage_id", "feature_name", length, span)
+    u = uses.select("customer_id", "usage_date", "usage_id", "feature_name")
+    return ordered_runs(u, ["customer_id", "usage_date"], "usage_id", "feature_name", length, span, distinct_rows=True)
 
 
 def feature_pair_counts(uses: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
