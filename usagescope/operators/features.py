@@ -224,3 +224,49 @@ def feature_transition_stationary(uses: DataFrame, span: int = DEFAULT_SPAN, fea
     shares = stationary_shares(cells, names)
     spark = uses.sparkSession
     return spark.createDataFrame(sorted(shares.items()), "feature_name string, share double")
+
+
+def feature_retention_lift(
+    customers: DataFrame,
+    logins: DataFrame,
+    uses: DataFrame,
+    as_of: str = "2026-06-30",
+    days: int = 60,
+    within: int = 30,
+) -> DataFrame:
+    """Dormancy of customers who adopted each feature early against everyone else.
+
+    Over customers with a readable signup day: early adopters of a feature first used it at most
+    `within` days after signup (earlier uses count too); dormancy follows `dormant_customers`. For
+    each feature with an early adopter: adopters, the share of them dormant, the others, the share
+    of them dormant, and the lift (others' share minus adopters' share, in points).
+    """
+    from usagescope.operators.retention import last_login_by_customer
+
+    signed = customers.where(F.col("signup_date").isNotNull()).select("customer_id", "signup_date")
+    last = last_login_by_customer(logins).select("customer_id", "last_login")
+    gap = F.datediff(F.lit(as_of).cast("date"), F.col("last_login"))
+    flagged = signed.join(last, "customer_id", "left").select(
+        "customer_id", "signup_date", (F.col("last_login").isNull() | (gap > F.lit(days))).alias("_dormant")
+    )
+    totals = flagged.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("_dormant"), 1)).alias("d"))
+    n_all, d_all = totals.select("n").scalar(), totals.select("d").scalar()
+    early = (
+        first_use_by_customer_feature(uses)
+        .join(flagged, "customer_id")
+        .where(F.datediff("first_use_date", "signup_date") <= F.lit(within))
+    )
+    per = early.groupBy("feature_name").agg(
+        F.count(F.lit(1)).alias("adopters"), F.count(F.when(F.col("_dormant"), 1)).alias("_da")
+    )
+    others = n_all - F.col("adopters")
+    a_pct = F.try_divide(F.lit(100.0) * F.col("_da"), F.col("adopters"))
+    o_pct = F.try_divide(F.lit(100.0) * (d_all - F.col("_da")), others)
+    return per.select(
+        "feature_name",
+        "adopters",
+        half_up(a_pct, 1).alias("adopters_dormant_pct"),
+        others.alias("others"),
+        half_up(o_pct, 1).alias("others_dormant_pct"),
+        half_up(o_pct - a_pct, 1).alias("retention_lift"),
+    )

@@ -347,3 +347,64 @@ def time_to_first_transaction(customers: DataFrame, transactions: DataFrame) ->
         "first_transaction_date",
         F.datediff("first_transaction_date", "signup_date").alias("days_to_first_transaction"),
     )
+
+
+def _first_day_on_or_after_signup(facts: DataFrame, date_col: str, signed: DataFrame, name: str) -> DataFrame:
+    """Days from signup to a customer's first dated event on or after the signup day."""
+    days = (
+        facts.where(F.col("customer_id").isNotNull() & F.col(date_col).isNotNull())
+        .select("customer_id", F.col(date_col).alias("_day"))
+        .distinct()
+    )
+    return (
+        days.join(signed, "customer_id")
+        .where(F.col("_day") >= F.col("signup_date"))
+        .groupBy("customer_id")
+        .agg(F.min(F.datediff("_day", "signup_date")).alias(name))
+    )
+
+
+def onboarding_funnel(
+    customers: DataFrame,
+    logins: DataFrame,
+    uses: DataFrame,
+    transactions: DataFrame,
+    windows: tuple[int, ...] = (7, 30, 90),
+) -> DataFrame:
+    """How many customers log in, use a feature and transact within each window after signup.
+
+    Customers with a readable signup day form the base; an event counts if it is dated from the
+    signup day to `window` days after it. Events are reduced to distinct (customer, day) pairs before
+    meeting the customers, so the busiest account adds at most one row per day.
+    """
+    signed = customers.where(F.col("signup_date").isNotNull()).select("customer_id", "signup_date")
+    firsts = (
+        signed.select("customer_id")
+        .join(_first_day_on_or_after_signup(logins, "login_date", signed, "_login"), "customer_id", "left")
+        .join(_first_day_on_or_after_signup(uses, "usage_date", signed, "_use"), "customer_id", "left")
+        .join(_first_day_on_or_after_signup(transactions, "transaction_date", signed, "_txn"), "customer_id", "left")
+    )
+    per_window = firsts.select("_login", "_use", "_txn", F.explode(F.array(*[F.lit(w) for w in windows])).alias("window_days"))
+
+    def reached(c: str):
+        return F.count(F.when(F.col(c) <= F.col("window_days"), 1))
+
+    counts = per_window.groupBy("window_days").agg(
+        F.count(F.lit(1)).alias("customers"),
+        reached("_login").alias("logged_in"),
+        reached("_use").alias("used_feature"),
+        reached("_txn").alias("transacted"),
+    )
+    def pct(c: str):
+        return half_up(F.try_divide(F.lit(100.0) * F.col(c), F.col("customers")), 1)
+
+    return counts.select(
+        F.col("window_days").cast("int").alias("window_days"),
+        "customers",
+        "logged_in",
+        "used_feature",
+        "transacted",
+        pct("logged_in").alias("logged_in_pct"),
+        pct("used_feature").alias("used_feature_pct"),
+        pct("transacted").alias("transacted_pct"),
+    )

@@ -392,3 +392,21 @@ def next_feature_prediction(spark: SparkSession, root: str) -> DataFrame:
 def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = typed_tables(spark, root)
     return models.customer_value_forecast(t.customers, t.logins, t.transactions)
+
+
+# Onboarding and engagement views
+
+
+def onboarding_funnel(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return retention.onboarding_funnel(t.customers, t.logins, t.uses, t.transactions)
+
+
+def feature_retention_lift(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return features.feature_retention_lift(t.customers, t.logins, t.uses)
+
+
+def province_engagement_trend(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return activity.province_engagement_trend(t.logins, t.customers, "province")
