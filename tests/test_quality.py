@@ -59,3 +59,17 @@ def test_events_after_reporting_date(spark):
     t = _tables(spark)
     got = quality.events_after_reporting_date({"login_activity": typed_logins(t["login_activity"])}).collect()
     assert [(r["table"], r["event_id"]) for r in got] == [("login_activity", 3)]
+
+
+def test_quarantine_job_stores_rows_apart(spark, sf001, tmp_path):
+    from usagescope.sources import read_bank_tables
+    from usagescope.sources.load import quarantine_bad_dates as job
+
+    target = str(tmp_path / "held")
+    held = job(spark, sf001, target)
+    raw = read_bank_tables(spark, sf001).by_name()
+    stored = {r["table"]: r["count"] for r in held.groupBy("table").count().collect()}
+    for name, df in raw.items():
+        clean = spark.read.parquet(f"{target}/clean/{name}.parquet").count()
+        assert clean + stored.get(name, 0) == df.count()
+    assert held.count() == quality.quarantine_bad_dates(raw).count()

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from usagescope.operators import activity, approx, dashboard, features, models, quality, retention, sampling, value
 from usagescope.plans import jobs
+from usagescope.sources import load
+from usagescope.sources.storage import shared_dir
 from usagescope.sources import (
     BankTables,
     conform_customers as _conform_customers,
@@ -279,7 +281,8 @@ def orphan_events(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_dates(spark: SparkSession, root: str) -> DataFrame:
-    return quality.quarantine_bad_dates(read_bank_tables(spark, root).by_name())
+    """Hold back rows with unreadable dates: clean and quarantined rows are stored apart."""
+    return load.quarantine_bad_dates(spark, root, shared_dir(spark, "quarantine"))
 
 
 def events_after_reporting_date(spark: SparkSession, root: str) -> DataFrame:

@@ -53,3 +53,27 @@ def load_bank_tables(spark: SparkSession, source_root: str, target_root: str) ->
             )
         )
     return reduce(lambda a, b: a.unionByName(b), audits)
+
+
+def quarantine_bad_dates(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
+    """Store each raw table's rows with readable (or missing) dates apart from those with unreadable date text.
+
+    Writes `<target_root>/clean/<table>.parquet` (rows as stored, repeated deliveries included) and
+    `<target_root>/quarantine.parquet` with (table, row_id, raw_value) for every held-back row, then
+    returns the stored quarantine table. Both are replaced on a rerun.
+    """
+    from usagescope.operators.quality import split_bad_dates
+
+    held = []
+    for name in TABLE_NAMES:
+        raw = read_table(spark, source_root, name)
+        clean, bad = split_bad_dates(raw, name)
+        replace_table(clean, table_path(f"{target_root.rstrip('/')}/clean", name))
+        held.append(
+            bad.select(
+                F.lit(name).alias("table"), F.col(raw.columns[0]).alias("row_id"), F.col(DATE_COLUMNS[name]).alias("raw_value")
+            )
+        )
+    quarantine = f"{target_root.rstrip('/')}/quarantine.parquet"
+    replace_table(reduce(lambda a, b: a.unionByName(b), held), quarantine)
+    return spark.read.parquet(quarantine)
