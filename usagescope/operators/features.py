@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from usagescope.functions import half_up, month_label
-from usagescope.operators.sequences import DEFAULT_SPAN, ordered_runs
+from usagescope.operators.sequences import DEFAULT_SPAN, HOT_ROWS, ordered_runs
 from usagescope.sources.conform import unique_uses
 
 # The five features of the app, as its event log names them.
@@ -132,17 +132,19 @@ def feature_co_usage(uses: DataFrame) -> DataFrame:
     return pairs.groupBy("feature_a", "feature_b").agg(F.count(F.lit(1)).alias("customer_days"))
 
 
-def _journey_runs(uses: DataFrame, length: int, span: int) -> DataFrame:
+def _journey_runs(uses: DataFrame, length: int, span: int, hot_rows: int) -> DataFrame:
     u = uses.select("customer_id", "usage_date", "usage_id", "feature_name")
-    return ordered_runs(u, ["customer_id", "usage_date"], "usage_id", "feature_name", length, span, distinct_rows=True)
+    return ordered_runs(
+        u, ["customer_id", "usage_date"], "usage_id", "feature_name", length, span, hot_rows, distinct_rows=True
+    )
 
 
-def feature_pair_counts(uses: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
+def feature_pair_counts(uses: DataFrame, span: int = DEFAULT_SPAN, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Counts of every (feature, next feature) pair within one customer-day, ordered by usage_id.
 
     Pairs whose next feature is null are dropped; a null current feature is kept.
     """
-    runs = _journey_runs(uses, 2, span)
+    runs = _journey_runs(uses, 2, span, hot_rows)
     pairs = runs.select(F.get("run", 0).alias("current_feature"), F.get("run", 1).alias("next_feature"))
     return (
         pairs.where(F.col("next_feature").isNotNull())
@@ -151,10 +153,14 @@ def feature_pair_counts(uses: DataFrame, span: int = DEFAULT_SPAN) -> DataFrame:
     )
 
 
-def feature_transitions(uses: DataFrame, k: int = 10, span: int = DEFAULT_SPAN) -> DataFrame:
-    """The k most frequent consecutive feature pairs within one customer-day."""
+def feature_transitions(uses: DataFrame, k: int = 10, span: int = DEFAULT_SPAN, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """The k most frequent consecutive feature pairs within one customer-day.
+
+    Customer-days holding more than about `hot_rows` uses are cut into blocks of `span` usage ids
+    (see `operators.sequences`); the result does not depend on either setting.
+    """
     return (
-        feature_pair_counts(uses, span)
+        feature_pair_counts(uses, span, hot_rows)
         .orderBy(
             F.col("times_this_sequence_happened").desc(),
             F.col("current_feature").asc_nulls_first(),
@@ -164,9 +170,9 @@ def feature_transitions(uses: DataFrame, k: int = 10, span: int = DEFAULT_SPAN)
     )
 
 
-def three_step_journeys(uses: DataFrame, k: int = 10, span: int = DEFAULT_SPAN) -> DataFrame:
+def three_step_journeys(uses: DataFrame, k: int = 10, span: int = DEFAULT_SPAN, hot_rows: int = HOT_ROWS) -> DataFrame:
     """The k most frequent runs of three consecutive features within one customer-day."""
-    runs = _journey_runs(uses, 3, span)
+    runs = _journey_runs(uses, 3, span, hot_rows)
     steps = runs.select(
         F.get("run", 0).alias("step_1"), F.get("run", 1).alias("step_2"), F.get("run", 2).alias("step_3")
     ).where(F.col("step_2").isNotNull() & F.col("step_3").isNotNull())
