@@ -48,12 +48,17 @@ def append_new_rows(df: DataFrame, path: str, key: str) -> int:
     """Append rows whose key is not stored yet; a replayed or restarted append adds nothing.
 
     Rows are de-duplicated on the key within the batch, then anti-joined against the keys already in
-    the table. Returns the number of rows appended.
+    the table. Only stored keys inside the batch's own key range are read: the range filter reaches
+    the Parquet scan, which skips row groups by their min/max statistics, so when keys rise with
+    arrival an append reads little of the stored table. Returns the number of rows appended.
     """
     spark = df.sparkSession
-    batch = df.dropDuplicates([key])
+    batch = df.dropDuplicates([key]).checkpoint(eager=True)
     if _exists(spark, path):
-        stored_keys = spark.read.parquet(path).select(key)
+        low, high = batch.agg(F.min(key), F.max(key)).first()
+        if low is None:
+            return 0
+        stored_keys = spark.read.parquet(path).select(key).where(F.col(key).between(low, high))
         batch = batch.join(stored_keys, on=key, how="left_anti")
     batch = batch.checkpoint(eager=True)
     n = batch.count()
