@@ -11,6 +11,11 @@ from pyspark.sql import functions as F
 
 from usagescope.functions import unit_draw
 from usagescope.operators.ranking import global_rank
+from usagescope.sources.storage import checkpoint_root
+
+
+# Cohorts up to this many rows in total are picked with an ordered limit; larger ones use a global rank.
+SMALL_COHORTS = 100_000
 
 
 def split_cohorts(
@@ -20,10 +25,21 @@ def split_cohorts(
     rest: str = "regular",
     seed: int = 42,
 ) -> DataFrame:
-    """Disjoint random cohorts of exact sizes, in order; everything else gets `rest`."""
+    """Disjoint random cohorts of exact sizes, in order; everything else gets `rest`.
+
+    Rows are ranked by (draw, key). When the cohorts are small (the usual case: a few test groups) only
+    the first sum(sizes) rows are taken, with an ordered limit whose result is broadcast back; larger
+    cohorts use the distributed global rank.
+    """
     sizes = sizes if sizes is not None else [("never_engaged", 12), ("dormant", 12)]
-    u = unit_draw(seed, "split_cohorts", key)
-    ranked = global_rank(df.select(key).withColumn("_u", u), [F.col("_u"), F.col(key)], "_rank")
+    total = sum(n for _, n in sizes)
+    rows = df.select(key).withColumn("_u", unit_draw(seed, "split_cohorts", key))
+    if total <= SMALL_COHORTS:
+        first = rows.orderBy("_u", key).limit(total)
+        ranked_first = first.withColumn("_rank", F.row_number().over(Window.orderBy("_u", key)))
+        ranked = rows.join(F.broadcast(ranked_first.select(key, "_rank")), key, "left")
+    else:
+        ranked = global_rank(rows, [F.col("_u"), F.col(key)], "_rank")
     label = None
     bound = 0
     for name, size in sizes:
@@ -39,12 +55,40 @@ def sample_fraction(df: DataFrame, key: str, p: float = 0.45, seed: int = 42) ->
     return df.dropDuplicates([key]).where(unit_draw(seed, "sample_fraction", key) < F.lit(p))
 
 
+# Half-width of the band of draws around the cut, as a share of the rows; the band is ranked exactly.
+BAND = 0.002
+
+
 def sample_exact(df: DataFrame, key: str, fraction: float = 0.6, seed: int = 42) -> DataFrame:
-    """Keep exactly floor(n * fraction) of the n distinct keys: those with the smallest (u, key)."""
+    """Keep exactly floor(n * fraction) of the n distinct keys: those with the smallest (u, key).
+
+    Rather than ranking every row, an approximate quantile of the draws gives a narrow band around the
+    cut. Rows below the band are kept, rows above it dropped, and only the rows inside the band are
+    ranked to take exactly the missing number. If the band misses the cut (the quantile is only
+    approximate), the whole relation is ranked instead, so the result is always exact.
+    """
     rows = df.dropDuplicates([key]).withColumn("_u", unit_draw(seed, "sample_exact", key))
-    ranked = global_rank(rows, [F.col("_u"), F.col(key)], "_rank", "_n")
-    kept = ranked.where(F.col("_rank") <= F.floor(F.col("_n") * F.lit(fraction)))
-    return kept.drop("_u", "_rank", "_n")
+    checkpoint_root(df.sparkSession)
+    rows = rows.checkpoint(eager=True)
+    n = rows.count()
+    m = int(n * fraction)
+    if m <= 0:
+        return rows.limit(0).drop("_u")
+    if m >= n:
+        return rows.drop("_u")
+    q = m / n
+    lo_q, hi_q = max(0.0, q - BAND), min(1.0, q + BAND)
+    lo, hi = rows.approxQuantile("_u", [lo_q, hi_q], BAND / 4)
+    below = rows.where(F.col("_u") < F.lit(lo))
+    band = rows.where((F.col("_u") >= F.lit(lo)) & (F.col("_u") <= F.lit(hi)))
+    n_below = below.count()
+    n_band = band.count()
+    if n_below <= m <= n_below + n_band:
+        need = m - n_below
+        ranked = global_rank(band, [F.col("_u"), F.col(key)], "_rank")
+        return below.unionByName(ranked.where(F.col("_rank") <= F.lit(need)).drop("_rank")).drop("_u")
+    ranked = global_rank(rows, [F.col("_u"), F.col(key)], "_rank")
+    return ranked.where(F.col("_rank") <= F.lit(m)).drop("_u", "_rank")
 
 
 def sample_per_group(df: DataFrame, group: str, key: str, k: int = 2, seed: int = 42) -> DataFrame:
