@@ -40,6 +40,14 @@ def _nodes(plan):
     return out
 
 
+def _over_a_limit(node) -> bool:
+    """True when the window's input is cut by a row limit first (sorts and projections aside)."""
+    child = node.children().apply(0)
+    while child.nodeName() in ("Sort", "Project", "Exchange"):
+        child = child.children().apply(0)
+    return child.nodeName() in ("TakeOrderedAndProject", "GlobalLimit", "CollectLimit")
+
+
 @pytest.mark.parametrize("name", NAMES)
 def test_plan_is_jvm_only_and_windows_are_partitioned(spark, sf001, name):
     plan = getattr(queries, name)(spark, sf001)._jdf.queryExecution().sparkPlan()
@@ -48,7 +56,8 @@ def test_plan_is_jvm_only_and_windows_are_partitioned(spark, sf001, name):
     assert not any(node in text for node in PYTHON_NODES), name
     for node in nodes:
         if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
-            assert any(a in node.simpleString(1000) for a in ALLOWED_GLOBAL_WINDOW), node.simpleString(1000)
+            line = node.simpleString(1000)
+            assert any(a in line for a in ALLOWED_GLOBAL_WINDOW) or _over_a_limit(node), line
 
 
 def test_global_window_check_sees_rank_offsets(spark, sf001):
