@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagescope.functions import unit_draw
-from usagescope.operators.ranking import global_rank
+from usagescope.operators.ranking import first_in_order, global_rank
 from usagescope.sources.storage import checkpoint_root
 
 
@@ -55,40 +55,17 @@ def sample_fraction(df: DataFrame, key: str, p: float = 0.45, seed: int = 42) ->
     return df.dropDuplicates([key]).where(unit_draw(seed, "sample_fraction", key) < F.lit(p))
 
 
-# Half-width of the band of draws around the cut, as a share of the rows; the band is ranked exactly.
-BAND = 0.002
-
-
 def sample_exact(df: DataFrame, key: str, fraction: float = 0.6, seed: int = 42) -> DataFrame:
     """Keep exactly floor(n * fraction) of the n distinct keys: those with the smallest (u, key).
 
-    Rather than ranking every row, an approximate quantile of the draws gives a narrow band around the
-    cut. Rows below the band are kept, rows above it dropped, and only the rows inside the band are
-    ranked to take exactly the missing number. If the band misses the cut (the quantile is only
-    approximate), the whole relation is ranked instead, so the result is always exact.
+    Only a narrow band of draws around the cut is ranked (see `ranking.first_in_order`).
     """
     rows = df.dropDuplicates([key]).withColumn("_u", unit_draw(seed, "sample_exact", key))
     checkpoint_root(df.sparkSession)
     rows = rows.checkpoint(eager=True)
     n = rows.count()
-    m = int(n * fraction)
-    if m <= 0:
-        return rows.limit(0).drop("_u")
-    if m >= n:
-        return rows.drop("_u")
-    q = m / n
-    lo_q, hi_q = max(0.0, q - BAND), min(1.0, q + BAND)
-    lo, hi = rows.approxQuantile("_u", [lo_q, hi_q], BAND / 4)
-    below = rows.where(F.col("_u") < F.lit(lo))
-    band = rows.where((F.col("_u") >= F.lit(lo)) & (F.col("_u") <= F.lit(hi)))
-    n_below = below.count()
-    n_band = band.count()
-    if n_below <= m <= n_below + n_band:
-        need = m - n_below
-        ranked = global_rank(band, [F.col("_u"), F.col(key)], "_rank")
-        return below.unionByName(ranked.where(F.col("_rank") <= F.lit(need)).drop("_rank")).drop("_u")
-    ranked = global_rank(rows, [F.col("_u"), F.col(key)], "_rank")
-    return ranked.where(F.col("_rank") <= F.lit(m)).drop("_u", "_rank")
+    kept = first_in_order(rows, F.col("_u"), [F.col("_u"), F.col(key)], int(n * fraction), n)
+    return kept.drop("_u")
 
 
 def sample_per_group(df: DataFrame, group: str, key: str, k: int = 2, seed: int = 42) -> DataFrame:
