@@ -66,6 +66,3 @@ def append_new_rows(df: DataFrame, path: str, key: str) -> int:
         batch.write.mode("append").parquet(path)
     return n
 
-
-def audit_count(df: DataFrame, name: str, label: str = "table", measure: str = "rows") -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias(measure)).select(F.lit(name).alias(label), measure)
