@@ -40,10 +40,14 @@ def load_bank_tables(spark: SparkSession, source_root: str, target_root: str) ->
         target = table_path(target_root, name)
         replace_table(CONFORMERS[name](raw), target)
         stored = spark.read.parquet(target)
-        # The stored date is null exactly where the conformed text was unreadable; count those whose
-        # raw text was present, over the same de-duplicated rows that were stored.
-        kept = raw.dropDuplicates([raw.columns[0]]) if name in DEDUPLICATED else raw
-        bad = kept.where(F.col(date_col).isNotNull() & iso_day(date_col).isNull()).agg(F.count(F.lit(1))).scalar()
+        # The stored date is null exactly where the text was unreadable; count those whose raw text
+        # was present, over the same de-duplicated rows that were stored.
+        # Copies repeat the whole row, so filtering before de-duplicating counts the same rows while
+        # shuffling only the few with unreadable dates.
+        flagged = raw.where(F.col(date_col).isNotNull() & iso_day(date_col).isNull())
+        if name in DEDUPLICATED:
+            flagged = flagged.dropDuplicates([raw.columns[0]])
+        bad = flagged.agg(F.count(F.lit(1))).scalar()
         audits.append(
             stored.agg(F.count(F.lit(1)).alias("rows_written")).select(
                 F.lit(name).alias("table"),
