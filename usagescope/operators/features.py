@@ -116,20 +116,36 @@ def first_feature_after_signup(customers: DataFrame, uses: DataFrame) -> DataFra
 def feature_co_usage(uses: DataFrame) -> DataFrame:
     """Customer-days on which two different features were both used, per unordered pair of features.
 
-    Uses are reduced to the distinct (customer, day, feature) set first, so a busy account contributes
-    at most one row per feature per day, and pairs are formed only among those distinct names.
+    Each customer-day is reduced to its sorted set of feature names (the set is built map-side, so a
+    busy account ships one set per day and task, not its rows). Customer-days with the same set are
+    then counted together, and pairs are expanded once per distinct set, weighted by that count: no
+    self-join, and the pair expansion grows with the number of distinct sets rather than with days.
     """
-    days = (
+    sets = (
         uses.where(
             F.col("customer_id").isNotNull() & F.col("feature_name").isNotNull() & F.col("usage_date").isNotNull()
         )
-        .select("customer_id", "usage_date", "feature_name")
-        .distinct()
+        .groupBy("customer_id", "usage_date")
+        .agg(F.array_sort(F.collect_set("feature_name")).alias("_set"))
+        .where(F.size("_set") >= 2)
+        .groupBy("_set")
+        .agg(F.count(F.lit(1)).alias("_days"))
+    )
+    # Every (earlier, later) pair of names in the sorted set; sorting is by binary string order.
+    pairs = F.flatten(
+        F.transform(
+            "_set",
+            lambda a, i: F.transform(
+                F.slice("_set", i + 2, F.size("_set")),
+                lambda b: F.struct(a.alias("feature_a"), b.alias("feature_b")),
+            ),
+        )
+    )
+    return (
+        sets.select(F.explode(pairs).alias("_pair"), "_days")
+        .groupBy(F.col("_pair.feature_a").alias("feature_a"), F.col("_pair.feature_b").alias("feature_b"))
+        .agg(F.sum("_days").alias("customer_days"))
     )
-    a = days.select("customer_id", "usage_date", F.col("feature_name").alias("feature_a"))
-    b = days.select("customer_id", "usage_date", F.col("feature_name").alias("feature_b"))
-    pairs = a.join(b, ["customer_id", "usage_date"]).where(F.col("feature_a") < F.col("feature_b"))
-    return pairs.groupBy("feature_a", "feature_b").agg(F.count(F.lit(1)).alias("customer_days"))
 
 
 def _journey_runs(uses: DataFrame, length: int, span: int, hot_rows: int) -> DataFrame:
