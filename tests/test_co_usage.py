@@ -1,10 +1,10 @@
-"""Feature co-usage equals a brute-force count of pairs over each customer-day's set of names."""
+"""Feature co-usage and day sets equal brute-force counts over each customer-day's set of names."""
 
 import datetime as dt
 from collections import Counter
 from itertools import combinations
 
-from usagescope.operators.features import feature_co_usage
+from usagescope.operators.features import feature_co_usage, feature_day_sets
 
 D1 = dt.date(2026, 1, 5)
 D2 = dt.date(2026, 1, 6)
@@ -29,15 +29,18 @@ ROWS = [
 ] + [(9, D1 + dt.timedelta(days=i), f) for i in range(40) for f in ("Loans", "Transfers", "Investments")]
 
 
-def brute_force(rows):
+def day_sets(rows):
     sets = {}
     for cust, day, name in rows:
         if cust is None or day is None or name is None:
             continue
         sets.setdefault((cust, day), set()).add(name)
+    return [sorted(names, key=lambda s: s.encode("utf-8")) for names in sets.values()]
+
+
+def brute_force(rows):
     counts = Counter()
-    for names in sets.values():
-        ordered = sorted(names, key=lambda s: s.encode("utf-8"))
+    for ordered in day_sets(rows):
         counts.update(combinations(ordered, 2))
     return dict(counts)
 
@@ -54,3 +57,12 @@ def test_co_usage_empty_when_no_day_has_two_features(spark):
     uses = spark.createDataFrame([(1, D1, "Loans"), (1, D1, "Loans"), (2, D2, "Transfers")],
                                  "customer_id long, usage_date date, feature_name string")
     assert feature_co_usage(uses).count() == 0
+
+
+def test_day_sets_match_brute_force(spark):
+    uses = spark.createDataFrame(ROWS, "customer_id long, usage_date date, feature_name string")
+    got = {tuple(r["features"]): (r["feature_count"], r["customer_days"]) for r in feature_day_sets(uses).collect()}
+    want = Counter(tuple(s) for s in day_sets(ROWS))
+    assert got == {k: (len(k), n) for k, n in want.items()}
+    assert got[("Investments", "Loans", "Transfers")] == (3, 40)
+    assert got[("Transfers",)] == (1, 1)

@@ -113,24 +113,44 @@ def first_feature_after_signup(customers: DataFrame, uses: DataFrame) -> DataFra
     )
 
 
-def feature_co_usage(uses: DataFrame) -> DataFrame:
-    """Customer-days on which two different features were both used, per unordered pair of features.
+def day_set_counts(uses: DataFrame) -> DataFrame:
+    """Customer-days per exact set of feature names used that day (`_set` sorted, `_days` counted).
 
-    Each customer-day is reduced to its sorted set of feature names (the set is built map-side, so a
-    busy account ships one set per day and task, not its rows). Customer-days with the same set are
-    then counted together, and pairs are expanded once per distinct set, weighted by that count: no
-    self-join, and the pair expansion grows with the number of distinct sets rather than with days.
+    Uses need a customer, a feature name and a readable day. Each customer-day's set is built map-side,
+    so a busy account ships one set per day and task rather than its rows; identical sets are then
+    counted together, so the result has one row per distinct set.
     """
-    sets = (
+    return (
         uses.where(
             F.col("customer_id").isNotNull() & F.col("feature_name").isNotNull() & F.col("usage_date").isNotNull()
         )
         .groupBy("customer_id", "usage_date")
         .agg(F.array_sort(F.collect_set("feature_name")).alias("_set"))
-        .where(F.size("_set") >= 2)
         .groupBy("_set")
         .agg(F.count(F.lit(1)).alias("_days"))
     )
+
+
+def feature_day_sets(uses: DataFrame) -> DataFrame:
+    """How many customer-days used exactly each combination of features: the bundles used together.
+
+    `features` lists the names in binary string order; single-feature days are their own bundle.
+    """
+    return day_set_counts(uses).select(
+        F.col("_set").alias("features"),
+        F.size("_set").cast("int").alias("feature_count"),
+        F.col("_days").alias("customer_days"),
+    )
+
+
+def feature_co_usage(uses: DataFrame) -> DataFrame:
+    """Customer-days on which two different features were both used, per unordered pair of features.
+
+    Pairs are expanded once per distinct day set (see `day_set_counts`), weighted by its count of
+    customer-days: no self-join, and the pair expansion grows with the number of distinct sets rather
+    than with days.
+    """
+    sets = day_set_counts(uses).where(F.size("_set") >= 2)
     # Every (earlier, later) pair of names in the sorted set; sorting is by binary string order.
     pairs = F.flatten(
         F.transform(

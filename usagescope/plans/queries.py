@@ -115,6 +115,10 @@ def first_feature_after_signup(spark: SparkSession, root: str) -> DataFrame:
     return features.first_feature_after_signup(t.customers, t.uses)
 
 
+def feature_day_sets(spark: SparkSession, root: str) -> DataFrame:
+    return features.feature_day_sets(typed_tables(spark, root).uses)
+
+
 def feature_co_usage(spark: SparkSession, root: str) -> DataFrame:
     return features.feature_co_usage(typed_tables(spark, root).uses)
 
