@@ -142,7 +142,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
     fold = (F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)) == 0).cast("int")
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), fold.alias("fold")).where("text is not null")
-    labelled = texts.join(known, "doc_id").select("doc_id", "text", "label", "fold")
+    # Labels grow with the corpus, so the join shuffles at every size instead of sending them to all executors.
+    labelled = texts.join(known.hint("merge"), "doc_id").select("doc_id", "text", "label", "fold")
 
     schema = ", ".join(f"{c} long" for c in ["slot", *(f"c{j}" for j in range(ORDER)), *_COUNTS])
     counted = labelled.select("text", "label", "fold").mapInArrow(_count, schema)
