@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagescope.llm.decontamination import find_benchmark_text, ids_digest
+from usagescope.llm.near_copies import near_copies
+from usagescope.llm.packing import cut_documents, pack
+from usagescope.llm.shards import Tree, place_documents
 from usagescope.llm.toxicity import fit_toxicity, score_toxicity
 
 #: A document counts as toxic, or as good, from this score on.
@@ -30,3 +36,36 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= LIKELY).cast("int").alias("predicted"),
     )
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's SimHash fingerprint and the group of near-copies that it belongs to."""
+    return near_copies(_table(spark, folder, "documents")).select(
+        "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
+    )
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much benchmark text each document repeats, and from which items."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = find_benchmark_text(docs, _table(spark, folder, "benchmark"), keep_text=False)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        ids_digest("item_ids").alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's shard among 40, by its id alone, and its shard once there are 41."""
+    tree = Tree.even(regions=5, racks=2, shards=4)
+    return place_documents(_table(spark, folder, "documents"), tree, tree.grown()).withColumn("law", F.lit("key"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as token pieces in sequences of 1024; the vocabulary lies in the folder TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
+        return pack(cut_documents(_table(spark, folder, "documents"), ranks.read()))
