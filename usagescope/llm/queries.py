@@ -8,8 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from usagescope.llm.decontamination import find_benchmark_text, ids_digest
+from usagescope.llm.identifiers import KINDS, find_identifiers, learn_patterns
+from usagescope.llm.language import fit_language, identify_language
 from usagescope.llm.near_copies import near_copies
+from usagescope.llm.neighbours import nearest
 from usagescope.llm.packing import cut_documents, pack
+from usagescope.llm.quality import fit_quality, score_quality
 from usagescope.llm.shards import Tree, place_documents
 from usagescope.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -69,3 +73,46 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """All documents as token pieces in sequences of 1024; the vocabulary lies in the folder TOKENIZER_DIR."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
         return pack(cut_documents(_table(spark, folder, "documents"), ranks.read()))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest neighbours of every twentieth vector, among all the others."""
+    return nearest(_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from the labelled ones outside a held-out fifth."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = fit_quality(docs.where(~_held_out(5, 0)), _table(spark, folder, "labels"))
+    return score_quality(docs, model).select(
+        "doc_id",
+        _held_out(5, 0).alias("held_out"),
+        F.col("quality").alias("score"),
+        (F.col("quality") >= LIKELY).cast("int").alias("predicted"),
+    )
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learnt from those that name theirs outside a held-out quarter."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text", "lang")
+    found = identify_language(docs.select("doc_id", "text"), fit_language(docs.where(~_held_out(4, 2))))
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal identifiers in every document: how many of each known form, and where all of them stand."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    found = find_identifiers(docs, learn_patterns(docs))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("identifiers", lambda x: x["kind"].isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(of(*KINDS)), 256).alias("base_sha256"),
+        listed(F.col("identifiers")).alias("spans"),
+    )
