@@ -13,11 +13,9 @@ def _norm(v):
     if v is None:
         return None
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 6)
+        return float(v)
     if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
+        return "nan" if math.isnan(v) else v
     if isinstance(v, (dt.date, dt.datetime)):
         return v.isoformat()[:10]
     if isinstance(v, bool):
@@ -28,14 +26,16 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
+    # Only the order of the rows ignores the last digits; their comparison does not.
+    shown = (round(x, 4) if isinstance(x, float) else x for x in row)
+    return tuple((x is None, str(type(x)), x if x is not None else 0) for x in shown)
 
 
 def normalise(rows) -> list[tuple]:
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=_key)
 
 
-def duckdb_rows(root: str, sql: str, tables=("customers", "login_activity", "transactions", "feature_usage")):
+def duckdb_rows(root: str, sql: str, tables=("customers", "login_activity", "transactions", "feature_usage", "session_steps")):
     con = duckdb.connect()
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{root}/{t}.parquet')")
@@ -54,6 +54,6 @@ def assert_same(spark_df, root: str, sql: str):
         assert len(x) == len(y)
         for p, q in zip(x, y):
             if isinstance(p, float) and isinstance(q, float):
-                assert math.isclose(p, q, rel_tol=1e-9, abs_tol=1e-6), (x, y)
+                assert math.isclose(p, q, rel_tol=1e-12, abs_tol=1e-12), (x, y)
             else:
                 assert p == q, (x, y)

@@ -1,6 +1,6 @@
 """Cheap estimates for dashboards refreshed often: distinct counts by sketch, quantiles by summary.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for quantiles) are merged
+Sketches (HyperLogLog++ and theta for distinct counts, Greenwald-Khanna summaries for quantiles) are merged
 map-side, so each group ships a fixed-size summary instead of its rows.
 """
 
@@ -14,8 +14,8 @@ from usagescope.sources.conform import unique_logins
 
 # Relative standard deviation of the distinct-count sketch; 5% allowed error is five deviations.
 SKETCH_RSD = 0.01
-# Groups whose estimate is at most this are recounted exactly; a sketch is never exact by design.
-EXACT_BELOW = 1000
+# A theta sketch keeps 2^14 hashes: exact up to there, within about 2% (two deviations) beyond.
+THETA_BITS = 14
 # Rank accuracy of the quantile summaries: error at most 1/QUANTILE_ACCURACY of the group size.
 QUANTILE_ACCURACY = 10000
 
@@ -27,28 +27,13 @@ def approx_monthly_active_users(logins: DataFrame, rsd: float = SKETCH_RSD) -> D
     )
 
 
-def approx_feature_reach(uses: DataFrame, rsd: float = SKETCH_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct users per month and feature; small groups are counted exactly.
+def approx_feature_reach(uses: DataFrame, bits: int = THETA_BITS) -> DataFrame:
+    """Estimated distinct users per month and feature, from one sketch per group in one scan.
 
-    Pass one sketches every group. Groups whose estimate is under `exact_below` are then recounted
-    exactly from their (month, feature, customer) triples; the list of such groups is bounded by the
-    number of (month, feature) groups and is broadcast.
+    Groups with up to 2^bits users are counted exactly, larger ones within the sketch's error.
     """
-    keyed = uses.select(month_label("usage_date").alias("month"), "feature_name", "customer_id")
-    sketched = keyed.groupBy("month", "feature_name").agg(
-        F.approx_count_distinct("customer_id", rsd).alias("users")
-    )
-    small = sketched.where(F.col("users") < F.lit(exact_below)).select("month", "feature_name")
-    cond = [keyed["month"].eqNullSafe(small["month"]), keyed["feature_name"].eqNullSafe(small["feature_name"])]
-    exact = (
-        keyed.join(F.broadcast(small), cond, "left_semi")
-        .groupBy("month", "feature_name")
-        .agg(F.count_distinct("customer_id").alias("_exact"))
-    )
-    econd = [sketched["month"].eqNullSafe(exact["month"]), sketched["feature_name"].eqNullSafe(exact["feature_name"])]
-    return sketched.join(exact, econd, "left").select(
-        sketched["month"], sketched["feature_name"], F.coalesce(exact["_exact"], sketched["users"]).alias("users")
-    )
+    users = F.theta_sketch_estimate(F.theta_sketch_agg("customer_id", bits))
+    return uses.groupBy(month_label("usage_date").alias("month"), "feature_name").agg(users.alias("users"))
 
 
 def approx_session_quantiles(logins: DataFrame, customers: DataFrame, by: str = "province") -> DataFrame:

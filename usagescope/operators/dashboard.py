@@ -16,16 +16,9 @@ from usagescope.operators.value import revenue_by_segment, top_value_customers
 
 def _panel(df: DataFrame, panel: str, item: Column | str, metrics: list[str]) -> DataFrame:
     item_col = F.lit(item) if isinstance(item, str) else item
-    frames = [
-        df.select(
-            F.lit(panel).alias("panel"),
-            item_col.cast("string").alias("item"),
-            F.lit(m).alias("metric"),
-            F.col(m).cast("double").alias("value"),
-        )
-        for m in metrics
-    ]
-    return reduce(lambda a, b: a.unionByName(b), frames)
+    # All metrics of a row come from one pass over it.
+    cells = F.array(*(F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value")) for m in metrics))
+    return df.select(F.lit(panel).alias("panel"), item_col.cast("string").alias("item"), F.inline(cells))
 
 
 def executive_dashboard(

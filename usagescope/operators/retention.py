@@ -124,9 +124,11 @@ def churn_comparison(
     Each fact is reduced to one row per customer before the joins, so no join fans out and no hot
     customer skews a join. Session length is a mean of per-customer means.
     """
-    status = customer_status(customers, logins, as_of, days)
+    dormant = F.datediff(_as_of(as_of), F.col("last_login")) > F.lit(days)
     base = (
-        status.join(login_rollup(logins).select("customer_id", "logins", "avg_session"), "customer_id", "left")
+        customers.select("customer_id")
+        .join(login_rollup(logins), "customer_id")
+        .select("customer_id", "logins", "avg_session", F.when(dormant, "Dormant").otherwise("Active").alias("status"))
         .join(transaction_rollup(transactions).select("customer_id", "transactions"), "customer_id", "left")
         .join(usage_rollup(uses).select("customer_id", "feature_uses"), "customer_id", "left")
     )

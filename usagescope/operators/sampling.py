@@ -10,13 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagescope.functions import unit_draw
-from usagescope.operators.ranking import first_in_order, global_rank
-from usagescope.sources.storage import checkpoint_root
-
-
-# Cohorts up to this many rows in total are picked with an ordered limit; larger ones use a global rank.
-SMALL_COHORTS = 100_000
-
+from usagescope.operators.cuts import cut_after
+from usagescope.operators.ranking import global_rank
 
 def split_cohorts(
     df: DataFrame,
@@ -27,27 +22,16 @@ def split_cohorts(
 ) -> DataFrame:
     """Disjoint random cohorts of exact sizes, in order; everything else gets `rest`.
 
-    Rows are ranked by (draw, key). When the cohorts are small (the usual case: a few test groups) only
-    the first sum(sizes) rows are taken, with an ordered limit whose result is broadcast back; larger
-    cohorts use the distributed global rank.
+    Rows are ordered by (draw, key). Each cohort ends at a row that is found from counts, so labelling is
+    one comparison per cohort, whatever the sizes.
     """
     sizes = sizes if sizes is not None else [("never_engaged", 12), ("dormant", 12)]
-    total = sum(n for _, n in sizes)
     rows = df.select(key).withColumn("_u", unit_draw(seed, "split_cohorts", key))
-    if total <= SMALL_COHORTS:
-        first = rows.orderBy("_u", key).limit(total)
-        ranked_first = first.withColumn("_rank", F.row_number().over(Window.orderBy("_u", key)))
-        ranked = rows.join(F.broadcast(ranked_first.select(key, "_rank")), key, "left")
-    else:
-        ranked = global_rank(rows, [F.col("_u"), F.col(key)], "_rank")
-    label = None
-    bound = 0
+    label, bound = F, 0
     for name, size in sizes:
         bound += size
-        cond = F.col("_rank") <= F.lit(bound)
-        label = F.when(cond, F.lit(name)) if label is None else label.when(cond, F.lit(name))
-    label = F.lit(rest) if label is None else label.otherwise(F.lit(rest))
-    return ranked.select(key, label.alias("cohort"))
+        label = label.when(cut_after(rows, "_u", key, bound).includes(F.col("_u"), F.col(key)), F.lit(name))
+    return rows.select(key, (label.otherwise(F.lit(rest)) if sizes else F.lit(rest)).alias("cohort"))
 
 
 def sample_fraction(df: DataFrame, key: str, p: float = 0.45, seed: int = 42) -> DataFrame:
@@ -58,14 +42,11 @@ def sample_fraction(df: DataFrame, key: str, p: float = 0.45, seed: int = 42) ->
 def sample_exact(df: DataFrame, key: str, fraction: float = 0.6, seed: int = 42) -> DataFrame:
     """Keep exactly floor(n * fraction) of the n distinct keys: those with the smallest (u, key).
 
-    Only a narrow band of draws around the cut is ranked (see `ranking.first_in_order`).
+    The last of them is found from the keys alone; the rows are then filtered by comparing with it.
     """
-    rows = df.dropDuplicates([key]).withColumn("_u", unit_draw(seed, "sample_exact", key))
-    checkpoint_root(df.sparkSession)
-    rows = rows.checkpoint(eager=True)
-    n = rows.count()
-    kept = first_in_order(rows, F.col("_u"), [F.col("_u"), F.col(key)], int(n * fraction), n)
-    return kept.drop("_u")
+    draw = unit_draw(seed, "sample_exact", key)
+    cut = cut_after(df.select(key).distinct().withColumn("_u", draw), "_u", key, float(fraction))
+    return df.where(cut.includes(draw, F.col(key))).dropDuplicates([key])
 
 
 def sample_per_group(df: DataFrame, group: str, key: str, k: int = 2, seed: int = 42) -> DataFrame:

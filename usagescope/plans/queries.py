@@ -9,10 +9,12 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagescope.operators import activity, approx, dashboard, features, models, quality, retention, sampling, value
+from usagescope.operators import activity, approx, dashboard, features, lifetimes, models, quality, retention, sampling, steps, value
 from usagescope.plans import jobs
 from usagescope.sources import load
+from usagescope.sources.snapshot import write_snapshot
 from usagescope.sources.storage import shared_dir
+from usagescope.sources.tables import read_session_steps
 from usagescope.sources import (
     BankTables,
     conform_customers as _conform_customers,
@@ -358,9 +360,10 @@ def approx_amount_percentiles(spark: SparkSession, root: str) -> DataFrame:
 
 def run_sql_over_tables(spark: SparkSession, root: str) -> DataFrame:
     """The SQL entry point, run with a parameterised statement: monthly gross value of one account type."""
+    own = spark.newSession()  # the caller's views keep their names
     return jobs.run_sql(
-        spark,
-        typed_tables(spark, root),
+        own,
+        typed_tables(own, root),
         "SELECT date_format(t.transaction_date, 'yyyy-MM') AS month, COUNT(*) AS transactions, "
         "SUM(t.amount) AS revenue FROM transactions t JOIN customers c ON c.customer_id = t.customer_id "
         "WHERE c.account_type = :tier AND t.transaction_date <= :as_of GROUP BY 1",
@@ -393,7 +396,7 @@ def dormancy_early_warning(spark: SparkSession, root: str) -> DataFrame:
 
 
 def next_feature_prediction(spark: SparkSession, root: str) -> DataFrame:
-    return models.next_feature_prediction(typed_tables(spark, root).uses)
+    return models.next_feature_prediction(read_session_steps(spark, root))
 
 
 def customer_value_forecast(spark: SparkSession, root: str) -> DataFrame:
@@ -417,3 +420,32 @@ def feature_retention_lift(spark: SparkSession, root: str) -> DataFrame:
 def province_engagement_trend(spark: SparkSession, root: str) -> DataFrame:
     t = typed_tables(spark, root)
     return activity.province_engagement_trend(t.logins, t.customers, "province")
+
+
+# Sessions and lifetimes
+
+
+def session_journeys(spark: SparkSession, root: str) -> DataFrame:
+    return steps.session_journeys(read_session_steps(spark, root))
+
+
+def feature_drop_off(spark: SparkSession, root: str) -> DataFrame:
+    return steps.feature_drop_off(read_session_steps(spark, root), typed_tables(spark, root).logins)
+
+
+def revenue_by_feature(spark: SparkSession, root: str) -> DataFrame:
+    return steps.revenue_by_feature(read_session_steps(spark, root), typed_tables(spark, root).transactions)
+
+
+def active_customer_flow(spark: SparkSession, root: str) -> DataFrame:
+    return lifetimes.active_customer_flow(typed_tables(spark, root).logins)
+
+
+def lapse_survival_curve(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return lifetimes.lapse_survival_curve(t.customers, t.logins)
+
+
+def historical_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The tables as of 2026-03-31, stored in a new shared folder; returns the rows that they hold."""
+    return write_snapshot(spark, root, shared_dir(spark, "snapshot"))

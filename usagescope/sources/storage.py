@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder.
 
-    Taken from the session (`spark.checkpoint.dir`, or one already set on the context). Where neither is
-    set, a folder under the SQL warehouse, which is shared storage on a cluster, is used and recorded on
-    the context so every later call agrees.
+    Taken from the session (`spark.checkpoint.dir`, or one already set on the context). A local session
+    without either uses a folder under its SQL warehouse. On a cluster that folder may lie on one machine's
+    own disk, so a missing setting is an error there.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = f"{warehouse.rstrip('/')}/_usagescope_checkpoints"
     sc.setCheckpointDir(configured)

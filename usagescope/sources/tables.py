@@ -51,6 +51,17 @@ RAW_SCHEMAS: dict[str, StructType] = {
     ),
 }
 
+# The tracker's steps within login sessions; a table of its own beside the four of the analyses.
+STEPS_SCHEMA = StructType(
+    [
+        StructField("step_id", LongType()),
+        StructField("login_id", LongType()),
+        StructField("feature_name", StringType()),
+        StructField("outcome", StringType()),
+        StructField("transaction_id", LongType()),
+    ]
+)
+
 # Primary key of each table.
 TABLE_KEYS = {
     "customers": "customer_id",
@@ -105,3 +116,8 @@ def read_bank_tables(spark: SparkSession, root: str) -> BankTables:
         transactions=read_table(spark, root, "transactions"),
         uses=read_table(spark, root, "feature_usage"),
     )
+
+
+def read_session_steps(spark: SparkSession, root: str) -> DataFrame:
+    """The features opened within login sessions, from session_steps.parquet under the root folder."""
+    return spark.read.schema(STEPS_SCHEMA).parquet(table_path(root, "session_steps"))
