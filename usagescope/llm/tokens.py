@@ -1,4 +1,4 @@
-"""Token ids of whole texts by a byte-level BPE vocabulary, with each distinct stretch of text encoded once."""
+"""Token ids of whole texts by a byte-level BPE vocabulary, with each distinct word encoded once."""
 
 from __future__ import annotations
 
@@ -6,6 +6,7 @@ import base64
 import re
 from functools import cache
 
+import numpy as np
 import tiktoken
 
 #: How the vocabulary's texts are cut before byte pairs are merged.
@@ -14,7 +15,7 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 #: A space that stands alone starts a token of its own, so a text can be cut there; next to other white space it can't.
 _JOINED_SPACES = re.compile(r" \s|\s |^ | $")
 
-#: Distinct stretches that are remembered at once.
+#: Distinct words that are remembered at once.
 REMEMBERED = 400_000
 
 
@@ -24,28 +25,29 @@ class Encoder:
     def __init__(self, ranks: dict[bytes, int]):
         self._encoding = tiktoken.Encoding("byte_bpe", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self._known: dict[str, bytes] = {}
-
-    def _ids(self, text: str) -> bytes:
-        return self._encoding.encode_to_numpy(text).astype("<u4").tobytes()
+        self._after_space = np.zeros(max(ranks.values()) + 1, bool)
+        self._after_space[[rank for token, rank in ranks.items() if token.startswith(b" ")]] = True
 
     def encode(self, text: str) -> bytes:
         if _JOINED_SPACES.search(text):
-            return self._ids(text)
+            return self._encoding.encode_to_numpy(text).astype("<u4").tobytes()
         first, *rest = text.split(" ")
-        known = self._known
-        if len(known) > REMEMBERED:
-            known.clear()
-        for part in set(rest).difference(known):
-            known[part] = self._ids(f" {part}")
-        return self._ids(first) + b"".join(map(known.__getitem__, rest))
-
+        if len(self._known) > REMEMBERED:
+            self._known.clear()
+        if new := list(set(rest).difference(self._known)):
+            self._learn(new)
+        return self._encoding.encode_to_numpy(first).astype("<u4").tobytes() + b"".join(map(self._known.__getitem__, rest))
 
-@cache
-def _encoder(ranks: bytes) -> Encoder:
-    lines = map(bytes.split, ranks.splitlines())
-    return Encoder({base64.b64decode(token): int(rank) for token, rank in lines})
+    def _learn(self, words: list[str]) -> None:
+        """Encode words that follow a space, all at once; a token that begins with a space begins the next word."""
+        ids = self._encoding.encode_to_numpy(" " + " ".join(words))
+        starts = (4 * np.flatnonzero(self._after_space[ids])).tolist()
+        data = ids.astype("<u4").tobytes()
+        self._known.update((w, data[i:j]) for w, i, j in zip(words, starts, [*starts[1:], len(data)], strict=True))
 
 
+@cache
 def encoder(ranks: bytes) -> Encoder:
     """The encoder for the content of a file that lists base64 tokens with their ranks; one for each process."""
-    return _encoder(ranks)
+    lines = map(bytes.split, ranks.splitlines())
+    return Encoder({base64.b64decode(token): int(rank) for token, rank in lines})
