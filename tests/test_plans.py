@@ -10,6 +10,8 @@ from usagescope.plans import queries
 EAGER = {
     "typed_tables",
     "quarantine_bad_dates",
+    "clean_stored_values",
+    "pseudonymised_extract",
     "feature_transition_stationary",
     "customer_behaviour_segments",
     "churn_risk_model",

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from usagescope.functions import half_up, month_label
 from usagescope.operators.sequences import DEFAULT_SPAN, HOT_ROWS, ordered_runs
 from usagescope.sources.conform import unique_uses
-
-# The five features of the app, as its event log names them.
-APP_FEATURES = ["Transfer Money", "Buy Airtime", "Pay Bills", "Investments", "Loan Applications"]
+from usagescope.sources.tables import APP_FEATURES
 
 
 def feature_popularity(uses: DataFrame) -> DataFrame:

@@ -412,3 +412,34 @@ def onboarding_funnel(
         pct("used_feature").alias("used_feature_pct"),
         pct("transacted").alias("transacted_pct"),
     )
+
+
+def retention_test_readout(campaign: DataFrame, logins: DataFrame, start: str, as_of: str, control: str = "control") -> DataFrame:
+    """How many customers of each cell came back, and how far each cell is ahead of the one held back.
+
+    `campaign` has one row per customer with its cell. A customer returned who logged in after `start` and by
+    `as_of`. lift is the difference in return rates from the control cell and standard_error that of the
+    difference; both are null for the control cell, and everywhere if no customer was held back.
+    """
+    later = logins.where((F.col("login_date") > F.lit(start).cast("date")) & (F.col("login_date") <= F.lit(as_of).cast("date")))
+    back = later.select("customer_id").distinct().withColumn("back", F.lit(1))
+    cells = (
+        campaign.join(back, "customer_id", "left")
+        .groupBy("cell")
+        .agg(F.count("*").alias("customers"), F.count("back").alias("returned"))
+        .withColumn("return_rate", F.col("returned") / F.col("customers"))
+        .withColumn("variance", F.col("return_rate") * (1 - F.col("return_rate")) / F.col("customers"))
+    )
+    # One row that holds all cells, which are as few as the campaign's messages.
+    together = cells.agg(F.collect_list(F.struct(*cells.columns)).alias("cells"))
+    held_back = F.get(F.filter("cells", lambda c: c["cell"] == control), 0)
+    each = together.select(held_back.alias("base"), F.explode("cells").alias("c")).select("base", "c.*")
+    treated = F.col("cell") != control
+    return each.select(
+        "cell",
+        "customers",
+        "returned",
+        "return_rate",
+        F.when(treated, F.col("return_rate") - F.col("base.return_rate")).alias("lift"),
+        F.when(treated, F.sqrt(F.col("variance") + F.col("base.variance"))).alias("standard_error"),
+    )

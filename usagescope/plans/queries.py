@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from usagescope.operators import activity, approx, dashboard, features, lifetimes, models, quality, retention, sampling, steps, value
 from usagescope.plans import jobs
 from usagescope.sources import load
+from usagescope.sources import extract, repair
 from usagescope.sources.snapshot import write_snapshot
 from usagescope.sources.storage import shared_dir
 from usagescope.sources.tables import read_session_steps
@@ -449,3 +450,13 @@ def lapse_survival_curve(spark: SparkSession, root: str) -> DataFrame:
 def historical_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The tables as of 2026-03-31, stored in a new shared folder; returns the rows that they hold."""
     return write_snapshot(spark, root, shared_dir(spark, "snapshot"))
+
+
+def clean_stored_values(spark: SparkSession, root: str) -> DataFrame:
+    """Store repaired copies of the tables in a new shared folder; returns the values that were changed."""
+    return repair.clean_stored_values(spark, root, shared_dir(spark, "repaired"))
+
+
+def pseudonymised_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Store an extract for outside analysts in a new shared folder; returns its customers."""
+    return extract.pseudonymised_extract(spark, root, shared_dir(spark, "extract"))

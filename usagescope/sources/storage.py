@@ -34,16 +34,34 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark).rstrip('/')}/usagescope/{purpose}-{uuid.uuid4().hex}"
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the table stored at `path`, so rerunning a load adds nothing twice."""
-    df.write.mode("overwrite").parquet(path)
+def hadoop_path(spark: SparkSession, path: str):
+    """(file system, path) of the Hadoop file API, which reaches every storage that Spark can write to."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, found = hadoop_path(spark, path)
+    return fs.exists(found)
+
 
+def _rename(spark: SparkSession, old: str, new: str) -> None:
+    fs, source = hadoop_path(spark, old)
+    if not fs.rename(source, hadoop_path(spark, new)[1]):
+        raise OSError(f"could not rename {old} to {new}")
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
+
+def replace_table(df: DataFrame, path: str) -> None:
+    """Replace the table stored at `path`, so rerunning a load adds nothing twice.
+
+    The rows are written beside the table, which is switched only once they are complete: a load that fails
+    leaves the old table in place. The old one stays as `<path>-replaced-<id>`; delete it when nobody reads it.
+    """
+    spark, path, run = df.sparkSession, path.rstrip("/"), uuid.uuid4().hex
+    df.write.parquet(f"{path}-new-{run}")
+    if path_exists(spark, path):
+        _rename(spark, path, f"{path}-replaced-{run}")
+    _rename(spark, f"{path}-new-{run}", path)
 
 
 def append_new_rows(df: DataFrame, path: str, key: str) -> int:
@@ -56,7 +74,7 @@ def append_new_rows(df: DataFrame, path: str, key: str) -> int:
     """
     spark = df.sparkSession
     batch = df.dropDuplicates([key]).checkpoint(eager=True)
-    if _exists(spark, path):
+    if path_exists(spark, path):
         low, high = batch.agg(F.min(key), F.max(key)).first()
         if low is None:
             return 0

@@ -80,6 +80,10 @@ DATE_COLUMNS = {
 
 TABLE_NAMES = tuple(RAW_SCHEMAS)
 
+# The five features of the app, as its event log names them, and the provinces that customers live in.
+APP_FEATURES = ["Transfer Money", "Buy Airtime", "Pay Bills", "Investments", "Loan Applications"]
+PROVINCES = ["Gauteng", "Western Cape", "KZN", "Eastern Cape", "Limpopo", "Free State"]
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
