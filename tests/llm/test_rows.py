@@ -95,3 +95,10 @@ def test_few_vectors_are_all_neighbours(spark):
     found = nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [(r["rank"], r.vec_id) for r in found] == [(1, 4), (2, 3), (3, 2), (4, 1)]
     assert nearest(table.limit(0), F.col("vec_id") == 0).count() == 0
+
+
+def test_a_vector_far_from_all_others_still_finds_its_neighbours(spark):
+    # No other vector stands in the files that vector 7 reads.
+    rows = [(k, [-1.0 if k == 7 else 1.0 + k]) for k in range(2000)]
+    found = nearest(spark.createDataFrame(rows, "vec_id long, embedding array<double>"), F.col("vec_id") == 7, 5)
+    assert [(r.vec_id, r.score) for r in found.orderBy("rank").collect()] == [(k, -1.0 - k) for k in range(5)]

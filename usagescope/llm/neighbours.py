@@ -8,6 +8,7 @@ share of each file by true inner products.
 Pivots are a sample of the vectors whose size follows the square root of their number, so files and pivots
 grow alike. Equal vectors are posted once with their smallest ids, since no more of them can be in a result.
 Large files are cut into blocks that are searched by separate tasks, as are the queries that read them.
+A query whose files hold too few vectors for a full result is compared with all vectors.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def footrule(orders: np.ndarray, queries: np.ndarray, pivots: int) -> np.ndarray
     return out
 
 
-def _search(k: int):
+def _search(k: int, share: float):
     def run(table: pa.Table) -> pa.Table:
         asks = table["asks"].to_numpy(zero_copy_only=False).astype(bool)
         posted, queries = table.filter(pa.array(~asks)), table.filter(pa.array(asks))
@@ -83,7 +84,7 @@ def _search(k: int):
             wanted, wanted_orders = _matrix(queries["vector"], np.float64), _orders(queries["order"])
             known, numbered = np.unique(np.concatenate([orders, wanted_orders]), return_inverse=True)
             numbered = numbered.reshape(-1, orders.shape[1])
-            reranked = max(RERANKED_LEAST, int(RERANKED * len(ids)))
+            reranked = max(RERANKED_LEAST, int(share * len(ids)))
             step = max(1, 4_000_000 // len(ids))
             for at in range(0, len(asked), step):
                 away = footrule(numbered[: len(ids)], numbered[len(ids) + at : len(ids) + at + step], len(known))
@@ -150,12 +151,25 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20) -> DataFrame:
         every = rows.select("pivot", "id", "vector", "order", mine, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(other))
         return every.select("pivot", "vector_blocks", "query_blocks", "id", "vector", "order", F.lit(asks).alias("asks"))
 
-    both = dealt(posted, "vector_blocks", "query_blocks", False).unionByName(dealt(posted.where("asks = 1"), "query_blocks", "vector_blocks", True))
-    found = both.groupBy("pivot", "vector_blocks", "query_blocks").applyInArrow(_search(k + 1), "query long, id long, score double")
-
-    # The files of one query may hold the same vector; each counts once.
-    once = found.groupBy("query", "id").agg(F.max("score").alias("score"))
-    best = once.withColumn("nth", F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))).where(F.col("nth") <= k + 1)
+    def search(posted: DataFrame, share: float) -> DataFrame:
+        asked = dealt(posted.where("asks = 1"), "query_blocks", "vector_blocks", True)
+        both = dealt(posted, "vector_blocks", "query_blocks", False).unionByName(asked)
+        return both.groupBy("pivot", "vector_blocks", "query_blocks").applyInArrow(_search(k + 1, share), "query long, id long, score double")
+
+    def best_of(found: DataFrame) -> DataFrame:
+        # The files of one query may hold the same vector; each counts once.
+        once = found.groupBy("query", "id").agg(F.max("score").alias("score"))
+        nth = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
+        return once.withColumn("nth", nth).where(F.col("nth") <= k + 1).drop("nth")
+
+    best = best_of(search(posted, RERANKED)).checkpoint()
+    sizes = best.join(distinct.select("id", F.size("ids").alias("rows")), "id").groupBy("query").agg(F.sum("rows").alias("rows"), F.count("*").alias("n"))
+    short = sizes.where((F.col("rows") <= k) & (F.col("n") < count)).select(F.col("query").alias("id"), F.lit(1).cast("long").alias("asks"))
+    if waiting := short.count():
+        whole = ordered.drop("asks", "files").join(short, "id", "left").withColumns(
+            {"pivot": F.lit(-1), "vector_blocks": F.lit(-(-count // BLOCK)).cast("long"), "query_blocks": F.lit(-(-waiting // BLOCK)).cast("long")}
+        )
+        best = best_of(best.unionByName(search(whole, 1.0)))
     members = best.join(distinct.select("id", "ids"), "id").select("query", "score", F.explode("ids").alias("vec_id"))
     listed = members.groupBy("query").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("away"), "vec_id"))).alias("near"))
     near = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
