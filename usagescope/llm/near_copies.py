@@ -168,16 +168,17 @@ def link_fingerprints(distinct: DataFrame, radius: int = 2) -> DataFrame:
 
 
 def near_copies(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
-    """Each row of `docs` (doc_id, text) with its `bits` and the `component_id` of its group of near-copies.
+    """The columns of `docs` (doc_id, text, any others) but its text, with bits, group and component_id.
 
-    A group holds all documents that links can reach from each other; its id is the smallest doc_id in it.
-    Null and empty texts have the fingerprint 0 and are copies of each other. A group in which no row has a
-    doc_id has none. Repeated rows stay.
+    A group holds all documents that links can reach from each other. `group` is a fingerprint that stands for it,
+    and component_id the smallest doc_id in it, which is null if no row there has one. Null and empty texts have
+    the fingerprint 0 and are copies of each other. Repeated rows stay. Input columns with the names of added ones
+    are replaced.
     """
     checkpoint_root(docs.sparkSession)
-    marked = add_fingerprints(docs.select("doc_id", "text"), words).checkpoint()
+    marked = add_fingerprints(docs.drop("group", "component_id"), words).checkpoint()
     lowest = marked.groupBy("bits").agg(F.min("doc_id").alias("low"))
     roots = components(link_fingerprints(lowest.select("bits"), radius))
-    grouped = lowest.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select("bits", "low", F.coalesce("root", "bits").alias("root"))
-    first = grouped.groupBy("root").agg(F.min("low").alias("component_id"))
-    return marked.join(grouped.join(first, "root").select("bits", "component_id"), "bits").select("doc_id", "bits", "component_id")
+    grouped = lowest.join(roots.withColumnRenamed("node", "bits"), "bits", "left").select("bits", "low", F.coalesce("root", "bits").alias("group"))
+    first = grouped.groupBy("group").agg(F.min("low").alias("component_id"))
+    return marked.join(grouped.join(first, "group").select("bits", "group", "component_id"), "bits")

@@ -44,7 +44,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SimHash fingerprint and the group of near-copies that it belongs to."""
-    return near_copies(_table(spark, folder, "documents")).select(
+    return near_copies(_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"), "component_id"
     )
 
