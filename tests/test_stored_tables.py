@@ -11,6 +11,7 @@ from usagescope.sources.customer_days import merge_customer_days, read_customer_
 from usagescope.sources.extract import pseudonymised_extract
 from usagescope.sources.incremental import login_rollup_of, merge_login_batch, read_rollup
 from usagescope.sources.repair import clean_stored_values
+from usagescope.streaming import jobs
 
 LOGINS = "login_id long, customer_id long, login_date date, session_minutes int"
 TRANSACTIONS = "transaction_id long, customer_id long, transaction_date date, amount decimal(18,2)"
@@ -108,6 +109,22 @@ def test_rollup_ignores_batches_sent_again(spark, tmp_path):
     assert _rows(read_rollup(spark, root)) == _rows(login_rollup_of(first.union(second)))
 
 
+def test_last_login_state_is_compacted_as_it_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(jobs, "COMPACT_EVERY", 2)
+    source, state = str(tmp_path / "logins"), str(tmp_path / "state")
+    schema = "login_id long, customer_id long, login_date string, session_minutes int"
+    for k, day in enumerate(["2026-01-05", "2026-01-02", "2026-02-01"]):
+        spark.createDataFrame([(k, 1, day, 5), (10 + k, 2 + k, day, 5)], schema).coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+    jobs.stream_last_login_state(stream, state, str(tmp_path / "checkpoint")).awaitTermination()
+    assert [p.name for p in (tmp_path / "state" / "base").iterdir()] == ["upto=1"]
+    # Compacting again changes nothing.
+    for _ in range(3):
+        rows = {r.customer_id: (r.logins, str(r.last_login)) for r in jobs.read_last_login_state(spark, state).collect()}
+        assert rows == {1: (3, "2026-02-01"), 2: (1, "2026-01-05"), 3: (1, "2026-01-02"), 4: (1, "2026-02-01")}
+        assert jobs.compact_last_login_state(spark, state) == 2
+
+
 def test_a_failed_load_leaves_the_old_table(spark, tmp_path):
     path = str(tmp_path / "table")
     replace_table(spark.range(3), path)
