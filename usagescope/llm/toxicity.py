@@ -29,12 +29,10 @@ from usagescope.llm.grams import blocks, slots, word_grams, words_of
 ORDER = 4
 BITS = 20
 DISCOUNT = 0.75
-#: One in so many labelled documents is scored by counts without its fold, to learn what evidence means.
-FOLDS = 8
-#: At most so many documents take part in that calibration.
+#: At most so many documents of each class are scored by the counts of all others, to learn what evidence means.
 CALIBRATION_DOCS = 20_000
 
-_COUNTS = ["toxic", "ordinary", "fold_toxic", "fold_ordinary"]
+_COUNTS = ["ordinary", "toxic"]
 
 
 @dataclass
@@ -66,14 +64,14 @@ class ToxicityModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Documents that use each character in its context, by class and fold, summed over a whole partition."""
-    counts = np.zeros((4, 1 << BITS), np.int64)
+    """Documents that use each character in its context, by class, summed over a whole partition."""
+    counts = np.zeros((len(_COUNTS), 1 << BITS), np.int64)
     gram = np.zeros((1 << BITS, ORDER), np.uint32)
     for batch in batches:
         for part in text_slices(batch, "text"):
             used = [Counter() for _ in _COUNTS]
-            for text, label, fold in zip(*(part.column(c).to_pylist() for c in ("text", "label", "fold")), strict=True):
-                used[2 * fold + 1 - label].update(set(words_of(text)))
+            for text, label in zip(*(part.column(c).to_pylist() for c in ("text", "label")), strict=True):
+                used[label].update(set(words_of(text)))
             for block in blocks(set().union(*used)):
                 grams, owner = word_grams(block, ORDER)
                 at = slots(grams, BITS)
@@ -102,20 +100,59 @@ def _shared_backoff(grams: np.ndarray) -> np.ndarray:
     return np.maximum(lower, 1e-12)
 
 
-def _ratios(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> Ratios:
-    n = 1 << BITS
-    at, context, shared = slots(grams, BITS), slots(grams[:, :-1], BITS), _shared_backoff(grams)
-    seen, unseen = np.zeros(n, np.float32), np.zeros(n, np.float32)
-    for sign, counts in ((1, toxic), (-1, ordinary)):
-        total = np.bincount(context, weights=counts, minlength=n)
-        kinds = np.bincount(context[counts > 0], minlength=n)
-        left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-        p = np.maximum(counts - DISCOUNT, 0) / np.maximum(total[context], 1) + left[context] * shared
-        seen[at] += (sign * np.log(p)).astype(np.float32)
-        unseen += (sign * np.log(left)).astype(np.float32)
-    known = np.zeros(n, bool)
-    known[at] = True
-    return Ratios(seen, known, unseen)
+def _probability(counts: np.ndarray, total: np.ndarray, kinds: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Of characters counted so often in contexts with these totals and so many kinds of followers."""
+    return np.maximum(counts - DISCOUNT, 0) / np.maximum(total, 1) + _left(total, kinds) * shared
+
+
+def _left(total: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    return np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
+
+
+@dataclass
+class Counts:
+    """What the labelled documents show, by slot; the first axis of counts, total and kinds is the class."""
+
+    known: np.ndarray
+    context: np.ndarray  # slot of the character's context
+    shared: np.ndarray
+    counts: np.ndarray
+    total: np.ndarray  # by slot of a context, as are kinds
+    kinds: np.ndarray
+
+    @classmethod
+    def of(cls, grams: np.ndarray, by_class: np.ndarray) -> Counts:
+        n = 1 << BITS
+        at, before = slots(grams, BITS), slots(grams[:, :-1], BITS)
+        known, context, shared, counts = np.zeros(n, bool), np.zeros(n, np.int32), np.ones(n), np.zeros((2, n), np.int64)
+        known[at], context[at], shared[at], counts[:, at] = True, before, _shared_backoff(grams), by_class
+        total = np.stack([np.bincount(before, weights=c, minlength=n) for c in by_class])
+        kinds = np.stack([np.bincount(before[c > 0], minlength=n) for c in by_class])
+        return cls(known, context, shared, counts, total, kinds)
+
+    def ratios(self) -> Ratios:
+        ordinary, toxic = (np.log(_probability(c, t[self.context], k[self.context], self.shared)) for c, t, k in zip(self.counts, self.total, self.kinds, strict=True))
+        unseen = np.log(_left(self.total[1], self.kinds[1])) - np.log(_left(self.total[0], self.kinds[0]))
+        return Ratios((toxic - ordinary).astype(np.float32), self.known, unseen.astype(np.float32))
+
+    def evidence_without(self, text: str, label: int) -> float:
+        """The evidence of a counted document, by the counts of all others."""
+        words = list(set(words_of(text)))
+        if not words:
+            return 0.0
+        grams, owner = word_grams(words, ORDER)
+        slot, window, own = np.unique(slots(grams, BITS), return_inverse=True, return_counts=True)
+        context = self.context[slot]
+        _, group = np.unique(context, return_inverse=True)
+        logs = []
+        for k in range(2):
+            counts, total, kinds = self.counts[k, slot], self.total[k, context], self.kinds[k, context]
+            if k == label:
+                counts = counts - own
+                total = total - np.bincount(group, weights=own)[group]
+                kinds = kinds - np.bincount(group, weights=counts == 0)[group]
+            logs.append(np.log(_probability(counts, total, kinds, self.shared[slot])))
+        return float((np.bincount(owner, weights=(logs[1] - logs[0])[window]) / np.bincount(owner)).max())
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
@@ -140,13 +177,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     gives every document the score of the class that it knows, or 0.
     """
     known = labels.where(F.col("toxic").isin(0, 1)).groupBy("doc_id").agg(F.max("toxic").cast("int").alias("label"))
-    fold = (F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)) == 0).cast("int")
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"), fold.alias("fold")).where("text is not null")
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
     # Labels grow with the corpus, so the join shuffles at every size instead of sending them to all executors.
-    labelled = texts.join(known.hint("merge"), "doc_id").select("doc_id", "text", "label", "fold")
+    labelled = texts.join(known.hint("merge"), "doc_id").select("text", "label")
 
     schema = ", ".join(f"{c} long" for c in ["slot", *(f"c{j}" for j in range(ORDER)), *_COUNTS])
-    counted = labelled.select("text", "label", "fold").mapInArrow(_count, schema)
+    counted = labelled.mapInArrow(_count, schema)
     summed = counted.groupBy("slot").agg(
         F.min(F.struct(*(f"c{j}" for j in range(ORDER)))).alias("gram"), *(F.sum(c).alias(c) for c in _COUNTS)
     )
@@ -154,19 +190,33 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     rows = summed.select(*(F.col(f"gram.c{j}").cast("int") for j in range(ORDER)), *_COUNTS).toArrow()
     columns = [c.to_numpy() for c in rows.columns]
     grams = np.stack(columns[:ORDER], axis=1).astype(np.uint32)
-    toxic, ordinary, fold_toxic, fold_ordinary = columns[ORDER:]
-
-    sample = labelled.where("fold = 1").orderBy(F.xxhash64("doc_id", F.lit("sample"))).limit(CALIBRATION_DOCS)
-    rest = ToxicityModel(_ratios(grams, toxic, ordinary), 1.0, 0.0)
-    seen = _evidence(sample.select("label", "text"), rest).select("label", "evidence").toArrow()
+    counts = Counts.of(grams, np.stack(columns[ORDER:]))
+
+    # The sample is drawn from ids alone, by class, so that it has toxic documents however rare they are.
+    ids = texts.select("doc_id").distinct().join(known.hint("merge"), "doc_id")
+    size = {r.label: r["count"] for r in ids.groupBy("label").count().collect()}
+    drawn = [ids.where(F.col("label") == k).orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(CALIBRATION_DOCS) for k in (0, 1)]
+    sample = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").select("label", "text")
+    seen = _calibration(sample, counts).toArrow()
     slope, offset = _logistic(seen["evidence"].to_numpy(), seen["label"].to_numpy().astype(float))
-    return ToxicityModel(_ratios(grams, toxic + fold_toxic, ordinary + fold_ordinary), slope, offset)
+    if len(size) == 2:
+        # The curve knows the classes by their shares of the sample; their shares of all labelled documents count.
+        offset += float(np.log(size[1] / min(size[1], CALIBRATION_DOCS)) - np.log(size[0] / min(size[0], CALIBRATION_DOCS)))
+    return ToxicityModel(counts.ratios(), slope, offset)
 
 
-def _evidence(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    ratios = docs.sparkSession.sparkContext.broadcast(model.ratios)
-    added = T.StructType([T.StructField("evidence", T.DoubleType())])
-    return add_columns(docs, "text", added, lambda texts: [ratios.value.evidence(texts)])
+def _calibration(sample: DataFrame, counts: Counts) -> DataFrame:
+    """The label of each document of `sample` (label, text), and its evidence by the counts of all others."""
+    shared = sample.sparkSession.sparkContext.broadcast(counts)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                rows = zip(part.column("text").to_pylist(), part.column("label").to_pylist(), strict=True)
+                evidence = pa.array([shared.value.evidence_without(*row) for row in rows], pa.float64())
+                yield pa.RecordBatch.from_arrays([part.column("label"), evidence], names=["label", "evidence"])
+
+    return sample.mapInArrow(run, "label int, evidence double")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep_text: bool = False) -> DataFrame:
