@@ -6,6 +6,7 @@ All conversations and vectors in this module are made up for the tests.
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from usagescope.llm.chat import escape, prefix_examples, turns_of, unescape
@@ -90,6 +91,17 @@ def test_neighbours_reach_the_recall_they_promise(spark):
     assert by_query[200][0].vec_id == 100 and by_query[100][0].vec_id == 101
 
 
+def test_neighbours_reach_that_recall_in_large_files_too(spark):
+    vectors = np.random.default_rng(4).normal(size=(40_000, 128)).astype(np.float32)
+    table = spark.createDataFrame(pa.table({"vec_id": np.arange(40_000), "embedding": pa.array(list(vectors))}))
+    found = nearest(table, F.col("vec_id") % 200 == 0, 10).toArrow()
+    got = set(zip(found["query_id"].to_pylist(), found["vec_id"].to_pylist(), strict=True))
+    scores = vectors[::200] @ vectors.T
+    scores[np.arange(200), np.arange(0, 40_000, 200)] = -np.inf
+    near = np.argpartition(-scores, 10, axis=1)[:, :10]
+    assert len(got) == 2000 and sum((200 * q, v) in got for q, row in enumerate(near.tolist()) for v in row) / 2000 >= 0.9
+
+
 def test_few_vectors_are_all_neighbours(spark):
     table = spark.createDataFrame([(k, [float(k + 1), 1.0]) for k in range(5)], "vec_id long, embedding array<float>")
     found = nearest(table, F.col("vec_id") == 0).orderBy("rank").collect()

@@ -9,6 +9,9 @@ Pivots are a sample of the vectors whose size follows the square root of their n
 grow alike. Equal vectors are posted once with their smallest ids, since no more of them can be in a result.
 Large files are cut into blocks that are searched by separate tasks, as are the queries that read them.
 A query whose files hold too few vectors for a full result is compared with all vectors.
+
+How many files a vector is posted in, and what share of a file is compared, follow from the table itself: some
+queries are compared with all vectors, and the index is widened until it would find enough of their neighbours.
 """
 
 from __future__ import annotations
@@ -27,12 +30,15 @@ from usagescope.sources.storage import checkpoint_root
 #: Pivots for each root of the number of vectors, and their largest number: what is sent to all executors stays bounded.
 PIVOTS_PER_ROOT = 1
 MOST_PIVOTS = 16_384
-#: Nearest pivots whose order represents a vector, and those of them in whose files it is posted.
+#: Nearest pivots whose order represents a vector, and those of them in whose files it is posted, least first.
 ORDERED = 64
-POSTED = 16
-#: Share of a file that is compared exactly with a query, and the number that is compared at least.
-RERANKED = 0.2
+POSTED = (16, 32, 64)
+#: Shares of a file that are compared exactly with a query, least first, and the number that is compared at least.
+RERANKED = (0.2, 0.3, 0.4, 0.6, 0.8, 1.0)
 RERANKED_LEAST = 400
+#: Share of the true neighbours that the index has to find for so many trial queries; a little above the promised 0.9.
+RECALL = 0.92
+TRIALS = 100
 #: Vectors in a block of an inverted file, and queries that read it at once.
 BLOCK = 20_000
 #: Places of pivots in orders that are held in memory at once.
@@ -99,6 +105,67 @@ def _search(k: int, share: float):
     return run
 
 
+def _true_neighbours(ordered: DataFrame, trials: pa.Table, k: int) -> pa.Table:
+    """The k nearest vectors of each trial query besides itself: number of the query, and the vector's order."""
+    shared = ordered.sparkSession.sparkContext.broadcast((trials["id"].to_numpy(), _matrix(trials["vector"], np.float64)))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, wanted = shared.value
+        for batch in batches:
+            if batch.num_rows:
+                own = batch.column("id").to_numpy()
+                scores = np.where(own == ids[:, None], -np.inf, wanted @ _matrix(batch.column("vector"), np.float64).T)
+                near = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                rows = pa.array(near.ravel())
+                number, score = np.repeat(np.arange(len(ids)), near.shape[1]), np.take_along_axis(scores, near, axis=1).ravel()
+                yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(score), batch.column("id").take(rows), batch.column("order").take(rows)], names=["trial", "score", "id", "order"])
+
+    found = ordered.select("id", "vector", "order").mapInArrow(run, "trial long, score double, id long, order binary")
+    nth = F.row_number().over(Window.partitionBy("trial").orderBy(F.desc("score"), "id"))
+    return found.where("score > double('-inf')").withColumn("nth", nth).where(F.col("nth") <= k).select("trial", "order").toArrow()
+
+
+def _width(ordered: DataFrame, pivots: int, k: int) -> tuple[int, float] | None:
+    """The least number of files and share of them that find enough neighbours of the trial queries, if any do."""
+    trials = ordered.where("asks = 1").orderBy(F.xxhash64("id", F.lit("trial")), "id").limit(TRIALS).select("id", "vector", "order").toArrow()
+    true = _true_neighbours(ordered, trials, k) if len(trials) else trials
+    if not len(true):
+        return POSTED[0], RERANKED[0]
+    asked, near, trial = _orders(trials["order"]), _orders(true["order"]), true["trial"].to_numpy()
+    away = np.array([footrule(near[i : i + 1], asked[t : t + 1], pivots)[0, 0] for i, t in enumerate(trial)])
+    shared = ordered.sparkSession.sparkContext.broadcast((asked, trial, away))
+    for posted in POSTED:
+        # For each neighbour and file of its query: vectors of the file that are ranked before it, and all of them.
+        def ranks(batches: Iterator[pa.RecordBatch], posted: int = posted) -> Iterator[pa.RecordBatch]:
+            asked, trial, away = shared.value
+            files = min(posted, asked.shape[1])
+            farthest = asked.shape[1] * (asked.shape[1] + 1)
+            counts = np.zeros((2, len(trial), files), np.int64)
+            for batch in batches:
+                if batch.num_rows:
+                    orders = _orders(batch.column("order"))
+                    distances = footrule(orders, asked, pivots)
+                    for t, query in enumerate(asked):
+                        number = np.full(pivots, files)
+                        number[query[:files]] = np.arange(files)
+                        file = number[orders[:, :files]]
+                        cell = file * (farthest + 1) + distances[t][:, None]
+                        upto = np.bincount(cell.ravel(), minlength=(files + 1) * (farthest + 1)).reshape(files + 1, -1)[:files].cumsum(axis=1)
+                        at = np.flatnonzero(trial == t)
+                        counts[0, at] += upto[:, away[at]].T
+                        counts[1, at] += upto[:, -1]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(counts.size)), pa.array(counts.ravel())], names=["cell", "n"])
+
+        summed = ordered.select("order").mapInArrow(ranks, "cell long, n long").groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toArrow()
+        rank, size = summed["n"].to_numpy().reshape(2, len(trial), -1)
+        files = rank.shape[1]
+        common = (asked[trial][:, :files, None] == near[:, None, :files]).any(axis=2)
+        for share in RERANKED:
+            if (common & (rank <= np.maximum(RERANKED_LEAST, share * size))).any(axis=1).mean() >= RECALL:
+                return posted, share
+    return None
+
+
 def _usable(vectors: DataFrame) -> DataFrame:
     whole = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     return vectors.where(F.col("vec_id").isNotNull() & whole & F.exists("embedding", lambda x: x != 0))
@@ -124,7 +191,7 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20) -> DataFrame:
     count = distinct.count()
     if not count:
         return session.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    pivots = min(MOST_PIVOTS, max(POSTED, PIVOTS_PER_ROOT * isqrt(count)))
+    pivots = min(MOST_PIVOTS, max(POSTED[0], PIVOTS_PER_ROOT * isqrt(count)))
     sample = distinct.orderBy(F.xxhash64("id", F.lit("pivot")), "id").select("vector").limit(pivots).toArrow()
     shared = session.sparkContext.broadcast(_matrix(sample["vector"], np.float32))
 
@@ -132,13 +199,17 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20) -> DataFrame:
         for batch in batches:
             if batch.num_rows:
                 near = permutations(_matrix(batch.column("vector"), np.float32), shared.value, ORDERED).astype(np.int16)
-                files = pa.array(near[:, :POSTED].tolist(), pa.list_(pa.int32()))
+                files = pa.array(near.tolist(), pa.list_(pa.int32()))
                 yield pa.RecordBatch.from_arrays([*batch.columns, files, pa.array([o.tobytes() for o in near])], names=schema.names)
 
     posts = distinct.select("id", "vector", "asks")
     schema = T.StructType([*posts.schema.fields, T.StructField("files", T.ArrayType(T.IntegerType())), T.StructField("order", T.BinaryType())])
     ordered = posts.mapInArrow(order, schema).checkpoint()
 
+    width = _width(ordered, len(sample), k)
+    posted_in, share = width or (0, 0.0)
+    ordered = ordered.withColumn("files", F.slice("files", 1, posted_in))
+
     # The number of blocks that each pivot's vectors and queries are dealt into; one row for each pivot.
     files = ordered.select("asks", F.explode("files").alias("pivot")).groupBy("pivot").agg(
         F.ceil(F.count("*") / BLOCK).alias("vector_blocks"), F.greatest(F.ceil(F.sum("asks") / BLOCK), F.lit(1)).alias("query_blocks")
@@ -162,14 +233,21 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 20) -> DataFrame:
         nth = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "id"))
         return once.withColumn("nth", nth).where(F.col("nth") <= k + 1).drop("nth")
 
-    best = best_of(search(posted, RERANKED)).checkpoint()
-    sizes = best.join(distinct.select("id", F.size("ids").alias("rows")), "id").groupBy("query").agg(F.sum("rows").alias("rows"), F.count("*").alias("n"))
-    short = sizes.where((F.col("rows") <= k) & (F.col("n") < count)).select(F.col("query").alias("id"), F.lit(1).cast("long").alias("asks"))
-    if waiting := short.count():
-        whole = ordered.drop("asks", "files").join(short, "id", "left").withColumns(
-            {"pivot": F.lit(-1), "vector_blocks": F.lit(-(-count // BLOCK)).cast("long"), "query_blocks": F.lit(-(-waiting // BLOCK)).cast("long")}
+    def search_all(asking: DataFrame) -> DataFrame:
+        """The queries `asking` (id, asks), compared with all vectors."""
+        whole = ordered.drop("asks", "files").join(asking, "id", "left").withColumns(
+            {"pivot": F.lit(-1), "vector_blocks": F.lit(-(-count // BLOCK)).cast("long"), "query_blocks": F.lit(-(-asking.count() // BLOCK)).cast("long")}
         )
-        best = best_of(best.unionByName(search(whole, 1.0)))
+        return search(whole, 1.0)
+
+    if width:
+        best = best_of(search(posted, share)).checkpoint()
+        sizes = best.join(distinct.select("id", F.size("ids").alias("rows")), "id").groupBy("query").agg(F.sum("rows").alias("rows"), F.count("*").alias("n"))
+        short = sizes.where((F.col("rows") <= k) & (F.col("n") < count)).select(F.col("query").alias("id"), F.lit(1).cast("long").alias("asks"))
+        if not short.isEmpty():
+            best = best_of(best.unionByName(search_all(short)))
+    else:
+        best = best_of(search_all(ordered.where("asks = 1").select("id", "asks")))
     members = best.join(distinct.select("id", "ids"), "id").select("query", "score", F.explode("ids").alias("vec_id"))
     listed = members.groupBy("query").agg(F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("away"), "vec_id"))).alias("near"))
     near = F.slice(F.filter("near", lambda x: x["vec_id"] != F.col("query_id")), 1, k)
