@@ -28,12 +28,20 @@ def text_slices(batch: pa.RecordBatch, column: str, limit: int = TEXT_BYTES) ->
     yield batch.slice(start)
 
 
+def free_name(docs: DataFrame, name: str) -> str:
+    """`name`, lengthened until no column of `docs` has it."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
 def add_columns(
-    docs: DataFrame, text: str, added: T.StructType, make: Callable[[list], list], keep_text: bool = False
+    docs: DataFrame, text: str, added: T.StructType, make: Callable[[list], list], keep_text: bool = False, limit: int = TEXT_BYTES
 ) -> DataFrame:
     """The other columns of `docs`, its text if `keep_text`, and the columns `added`, made from the texts.
 
-    `make` gets the texts (None for null) of a bounded run of rows and returns one list or array per added
+    `make` gets the texts (None for null) of a run of rows with at most `limit` bytes and returns one list or array per added
     column. An input column that has the name of an added one is replaced.
     """
     names = {f.name.lower() for f in added}
@@ -45,7 +53,7 @@ def add_columns(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         types = [to_arrow_type(f.dataType) for f in added]
         for batch in batches:
-            for part in text_slices(batch, text):
+            for part in text_slices(batch, text, limit):
                 made = make(part.column(text).to_pylist())
                 columns = part.columns[:kept] + [pa.array(m, type=t) for m, t in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)

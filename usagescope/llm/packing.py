@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagescope.llm.batches import text_slices
-from usagescope.llm.tokens import encoder
+from usagescope.llm.tokens import SPECIAL, encoder
 from usagescope.sources.storage import checkpoint_root
 
 LENGTH = 1024
@@ -47,7 +47,8 @@ def cut(ids: bytes, length: int = LENGTH) -> list[tuple[int, int, int, int]]:
 def cut_documents(docs: DataFrame, ranks: bytes, length: int = LENGTH) -> DataFrame:
     """The token pieces of each row of `docs` (doc_id, text): doc_id, piece, start, length and ids_crc32.
 
-    `ranks` is the content of the vocabulary's rank file. A null text is empty and has the end token alone.
+    `ranks` is the content of the vocabulary's rank file. Names of special tokens in a text count as these tokens.
+    A null text is empty and has the end token alone.
     """
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
@@ -55,7 +56,7 @@ def cut_documents(docs: DataFrame, ranks: bytes, length: int = LENGTH) -> DataFr
         encode, end = encoder(shared.value).encode, END.to_bytes(4, "little")
         for batch in batches:
             for part in text_slices(batch, "text"):
-                pieces = [cut(encode(t or "") + end, length) for t in part.column("text").to_pylist()]
+                pieces = [cut(encode(t or "", SPECIAL) + end, length) for t in part.column("text").to_pylist()]
                 rows = pa.array(np.repeat(np.arange(len(pieces)), [len(p) for p in pieces]))
                 number, start, size, crc = zip(*(x for p in pieces for x in p), strict=True)
                 columns = [part.column("doc_id").take(rows), pa.array(number, pa.int32()), *(pa.array(x, pa.int64()) for x in (start, size, crc))]

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagescope.llm.alignment import align_tokens, weigh_links
 from usagescope.llm.decontamination import find_benchmark_text, ids_digest
 from usagescope.llm.identifiers import KINDS, find_identifiers, learn_patterns
 from usagescope.llm.language import fit_language, identify_language
@@ -69,10 +70,26 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return place_documents(_table(spark, folder, "documents"), tree, tree.grown()).withColumn("law", F.lit("key"))
 
 
+def _vocabulary(name: str) -> bytes:
+    """The content of a vocabulary file in the folder TOKENIZER_DIR."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token pieces in sequences of 1024; the vocabulary lies in the folder TOKENIZER_DIR."""
-    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), "rb") as ranks:
-        return pack(cut_documents(_table(spark, folder, "documents"), ranks.read()))
+    """All documents as token pieces in sequences of 1024."""
+    return pack(cut_documents(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken")))
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How two tokenizers cut every document, and how usual their links are in the whole corpus."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    aligned = align_tokens(docs, _vocabulary("byte_bpe_50k.tiktoken"), _vocabulary("piece_bpe_32k.model"))
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("").alias("groups_sha256")
+    counts = ["n_a", "n_b", "n_groups", "n_links"]
+    return weigh_links(aligned.select("doc_id", *counts, digest, "pairs", "times")).select(
+        "doc_id", *counts, "n_best", "count_sum", "groups_sha256"
+    )
 
 
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
