@@ -7,6 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from usagescope.llm import credentials
 from usagescope.llm.alignment import align_tokens, weigh_links
 from usagescope.llm.decontamination import find_benchmark_text, ids_digest
 from usagescope.llm.identifiers import KINDS, find_identifiers, learn_patterns
@@ -15,6 +16,7 @@ from usagescope.llm.near_copies import near_copies
 from usagescope.llm.neighbours import nearest
 from usagescope.llm.packing import cut_documents, pack
 from usagescope.llm.quality import fit_quality, score_quality
+from usagescope.llm.ranking import index_documents, rank_documents
 from usagescope.llm.shards import Tree, place_documents
 from usagescope.llm.toxicity import fit_toxicity, score_toxicity
 
@@ -81,6 +83,11 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     return pack(cut_documents(_table(spark, folder, "documents"), _vocabulary("byte_bpe_50k.tiktoken")))
 
 
+def ranked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best by its words."""
+    return rank_documents(index_documents(_table(spark, folder, "documents")), _table(spark, folder, "benchmark"))
+
+
 def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
     """How two tokenizers cut every document, and how usual their links are in the whole corpus."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
@@ -116,20 +123,29 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
 
 
+def _listed(spans: Column) -> Column:
+    """Spans as kind:start:end, joined by commas."""
+    return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
+
+
+def _span_columns(spans: str, kinds: tuple[str, ...]) -> list[Column]:
+    """How many spans there are of each known kind, a digest of these, and all spans."""
+
+    def of(*chosen: str) -> Column:
+        return F.filter(spans, lambda x: x["kind"].isin(*chosen))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return [*counts, F.sha2(_listed(of(*kinds)), 256).alias("base_sha256"), _listed(F.col(spans)).alias("spans")]
+
+
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Personal identifiers in every document: how many of each known form, and where all of them stand."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")
-    found = find_identifiers(docs, learn_patterns(docs))
-
-    def of(*kinds: str) -> Column:
-        return F.filter("identifiers", lambda x: x["kind"].isin(*kinds))
+    return find_identifiers(docs, learn_patterns(docs)).select("doc_id", *_span_columns("identifiers", KINDS))
 
-    def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"])), ",")
 
-    return found.select(
-        "doc_id",
-        *(F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in KINDS),
-        F.sha2(listed(of(*KINDS)), 256).alias("base_sha256"),
-        listed(F.col("identifiers")).alias("spans"),
-    )
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: how many of each known form, and where all of them stand."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    model = credentials.fit_secrets(credentials.label_findings(docs))
+    return credentials.find_secrets(docs, model).select("doc_id", *_span_columns("secrets", credentials.KINDS))
