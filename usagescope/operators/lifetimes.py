@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from usagescope import DORMANCY_DAYS, REPORTING_DATE
 from usagescope.functions import months_index
+from usagescope.sources.conform import unique_logins
 
 
 def active_customer_flow(logins: DataFrame) -> DataFrame:
@@ -50,3 +51,39 @@ def lapse_survival_curve(customers: DataFrame, logins: DataFrame, as_of: str = R
     stayed = F.collect_list(1 - F.col("lapsed") / F.col("at_risk")).over(shortest_first)
     survival = F.aggregate(stayed, F.lit(1.0), lambda product, share: product * share)
     return at_risk.select("account_type", "lifetime_days", "at_risk", "lapsed", survival.alias("survival"))
+
+
+#: About one customer in twenty with a steady rhythm scores higher than this by chance.
+CHANGED = 1.358
+
+
+def customer_change_points(customers: DataFrame, logins: DataFrame, as_of: str = REPORTING_DATE, least: float = CHANGED) -> DataFrame:
+    """When each customer's login rhythm changed most, for those whose `score` is above `least`.
+
+    The running number of logins since signup is compared with a steady rhythm of as many logins. Where both lie
+    furthest apart, the old rhythm ends. They can only do so right before or right after a day with logins, so
+    one row per customer and login day is enough. Distances are compared as whole numbers, the first day wins.
+    """
+    end = F.lit(as_of).cast("date")
+    signed = customers.where(F.col("signup_date") <= end).select("customer_id", "signup_date", (F.datediff(end, "signup_date") + 1).cast("long").alias("n"))
+    daily = unique_logins(logins).groupBy("customer_id", "login_date").agg(F.count(F.lit(1)).alias("_logins"))
+    own = Window.partitionBy("customer_id", "signup_date")
+    days = (
+        signed.join(daily, "customer_id")
+        .where(F.col("login_date").between(F.col("signup_date"), end))
+        .withColumn("_until", F.sum("_logins").over(own.orderBy("login_date")))
+        .withColumn("_all", F.sum("_logins").over(own))
+    )
+    before = F.datediff("login_date", "signup_date").cast("long")
+    ends = F.array(F.struct(before.alias("k"), (F.col("_until") - F.col("_logins")).alias("s")), F.struct((before + 1).alias("k"), F.col("_until").alias("s")))
+    points = days.select("customer_id", "signup_date", "n", "_all", F.explode(ends).alias("_at")).where("_at.k between 1 and n - 1")
+    gap = F.abs(F.col("_at.s") * F.col("n") - F.col("_all") * F.col("_at.k"))
+    furthest = points.groupBy("customer_id", "signup_date", "n", "_all").agg(F.max(F.struct(gap.alias("gap"), (-F.col("_at.k")).alias("k"), F.col("_at.s").alias("s"))).alias("_max"))
+    k, seen = -F.col("_max.k"), F.col("_max.s")
+    return furthest.select(
+        "customer_id",
+        F.date_add("signup_date", k.cast("int")).alias("change_date"),
+        (seen / k).alias("logins_per_day_before"),
+        ((F.col("_all") - seen) / (F.col("n") - k)).alias("logins_per_day_after"),
+        (F.col("_max.gap") / F.col("n") / F.sqrt("_all")).alias("score"),
+    ).where(F.col("score") > least)

@@ -70,3 +70,31 @@ def revenue_by_feature(steps: DataFrame, transactions: DataFrame) -> DataFrame:
     return per_customer.groupBy("feature_name").agg(
         F.sum("_value").cast("decimal(28,2)").alias("revenue"), F.sum("_n").alias("transactions"), F.count("customer_id").alias("customers")
     )
+
+
+def transaction_login_lookup(transactions: DataFrame, logins: DataFrame, steps: DataFrame) -> DataFrame:
+    """The visit behind each transaction that no session step names: the customer's latest login up to its day.
+
+    Of several logins on one day the last one counts. Logins and transactions are first reduced to one row per
+    customer and day, so that an account with very many of either has no more rows to put in order than the
+    calendar has days. A transaction without a customer, a day or an earlier login keeps nulls.
+    """
+    named = steps.where("transaction_id is not null").select("transaction_id").distinct()
+    unnamed = transactions.join(named, "transaction_id", "left_anti").select("transaction_id", "customer_id", F.col("transaction_date").alias("day"))
+    paid = unnamed.select("customer_id", "day", F.lit(None).cast("long").alias("login_id"))
+    visited = logins.select("customer_id", F.col("login_date").alias("day"), "login_id")
+    days = (
+        paid.unionByName(visited)
+        .where("customer_id is not null and day is not null")
+        .groupBy("customer_id", "day")
+        .agg(F.max("login_id").alias("_login"), F.max(F.col("login_id").isNull()).alias("_paid"))
+    )
+    so_far = Window.partitionBy("customer_id").orderBy("day")
+    visit = F.last(F.when(F.col("_login").isNotNull(), F.struct("_login", "day")), ignorenulls=True).over(so_far)
+    visits = days.withColumn("_visit", visit).where("_paid").select("customer_id", "day", "_visit")
+    return unnamed.join(visits, ["customer_id", "day"], "left").select(
+        "transaction_id",
+        F.col("_visit._login").alias("login_id"),
+        F.col("_visit.day").alias("login_date"),
+        F.datediff("day", "_visit.day").alias("days_before"),
+    )

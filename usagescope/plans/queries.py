@@ -9,7 +9,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagescope.operators import activity, approx, dashboard, features, lifetimes, models, quality, retention, sampling, steps, value
+from usagescope.operators import activity, approx, dashboard, features, lifetimes, models, patterns, quality, retention, sampling, steps, value
 from usagescope.plans import jobs
 from usagescope.sources import load
 from usagescope.sources import extract, repair
@@ -438,6 +438,25 @@ def revenue_by_feature(spark: SparkSession, root: str) -> DataFrame:
     return steps.revenue_by_feature(read_session_steps(spark, root), typed_tables(spark, root).transactions)
 
 
+def frequent_session_patterns(spark: SparkSession, root: str) -> DataFrame:
+    return patterns.frequent_session_patterns(read_session_steps(spark, root))
+
+
+def transaction_login_lookup(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return steps.transaction_login_lookup(t.transactions, t.logins, read_session_steps(spark, root))
+
+
+def revenue_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return value.revenue_anomalies(t.transactions, t.customers)
+
+
+def customer_change_points(spark: SparkSession, root: str) -> DataFrame:
+    t = typed_tables(spark, root)
+    return lifetimes.customer_change_points(t.customers, t.logins)
+
+
 def active_customer_flow(spark: SparkSession, root: str) -> DataFrame:
     return lifetimes.active_customer_flow(typed_tables(spark, root).logins)
 
