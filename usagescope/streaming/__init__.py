@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep activity figures current as events arrive."""
 
+from usagescope.streaming.alerts import read_dormancy_alerts, stream_dormancy_alerts
 from usagescope.streaming.jobs import (
     read_result,
     stream_daily_revenue,
@@ -10,6 +11,8 @@ from usagescope.streaming.jobs import (
 )
 
 __all__ = [
+    "read_dormancy_alerts",
+    "stream_dormancy_alerts",
     "read_result",
     "stream_daily_revenue",
     "stream_feature_counts",
