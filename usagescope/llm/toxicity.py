@@ -5,7 +5,8 @@ the highest order; below it they share one backoff distribution, built from how
 character follows. An expression that neither class has shown therefore scores the same in both, and variants
 of a known expression inherit its evidence. An expression's evidence is the difference of its two
 log-likelihoods divided by its length, and a document is as toxic as its most toxic expression, so that one
-insult counts the same in a note and in a book.
+insult counts the same in a note and in a book. Phrases whose words are harmless by themselves are a second
+kind of evidence, counted over the running text (see `phrases`). A logistic curve weighs both.
 
 The counts cover every labelled document. They live in 2**BITS hashed slots, which bounds the model that is
 sent to the executors whatever the corpus holds.
@@ -24,12 +25,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from usagescope.llm.batches import add_columns, text_slices
+from usagescope.llm.calibration import logistic_curve
 from usagescope.llm.grams import blocks, slots, word_grams, words_of
+from usagescope.llm.phrases import Phrases, learn_phrases
 
 ORDER = 4
 BITS = 20
 DISCOUNT = 0.75
 #: At most so many documents of each class are scored by the counts of all others, to learn what evidence means.
+#: Their phrases are those that the model knows.
 CALIBRATION_DOCS = 20_000
 
 _COUNTS = ["ordinary", "toxic"]
@@ -59,9 +63,14 @@ class Ratios:
 @dataclass
 class ToxicityModel:
     ratios: Ratios
-    slope: float
+    phrases: Phrases
+    slopes: np.ndarray
     offset: float
 
+    def scores(self, texts: list[str | None]) -> np.ndarray:
+        evidence = np.stack([self.ratios.evidence(texts), np.array([self.phrases.evidence(t) for t in texts])], axis=1)
+        return 1 / (1 + np.exp(-np.clip(evidence @ self.slopes + self.offset, -50, 50)))
+
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Documents that use each character in its context, by class, summed over a whole partition."""
@@ -155,21 +164,6 @@ class Counts:
         return float((np.bincount(owner, weights=(logs[1] - logs[0])[window]) / np.bincount(owner)).max())
 
 
-def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:
-    """Slope and offset of a logistic curve with a light pull towards a slope of 0, by Newton's method."""
-    if not 0 < y.sum() < len(y):
-        return 0.0, 20.0 if len(y) and y.all() else -20.0
-    design, w = np.stack([x, np.ones_like(x)], axis=1), np.zeros(2)
-    pull = np.array([0.02, 1e-6])
-    for _ in range(50):
-        p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-        step = np.linalg.solve((design.T * (p * (1 - p))) @ design + np.diag(pull), design.T @ (y - p) - pull * w)
-        w += np.clip(step, -5, 5)
-        if np.abs(step).max() < 1e-6:
-            break
-    return float(max(w[0], 0.0)), float(w[1])
-
-
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from `docs` (doc_id, text) and `labels` (doc_id, toxic: 0 or 1).
 
@@ -197,26 +191,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     size = {r.label: r["count"] for r in ids.groupBy("label").count().collect()}
     drawn = [ids.where(F.col("label") == k).orderBy(F.xxhash64("doc_id", F.lit("sample")), "doc_id").limit(CALIBRATION_DOCS) for k in (0, 1)]
     sample = texts.join(F.broadcast(drawn[0].unionByName(drawn[1])), "doc_id").select("label", "text")
-    seen = _calibration(sample, counts).toArrow()
-    slope, offset = _logistic(seen["evidence"].to_numpy(), seen["label"].to_numpy().astype(float))
+    phrases = learn_phrases(sample)
+    seen = _calibration(sample, counts, phrases).toArrow()
+    evidence = np.stack([seen[c].to_numpy() for c in ("words", "phrases")], axis=1)
+    slopes, offset = logistic_curve(evidence, seen["label"].to_numpy().astype(float))
     if len(size) == 2:
         # The curve knows the classes by their shares of the sample; their shares of all labelled documents count.
         offset += float(np.log(size[1] / min(size[1], CALIBRATION_DOCS)) - np.log(size[0] / min(size[0], CALIBRATION_DOCS)))
-    return ToxicityModel(counts.ratios(), slope, offset)
+    return ToxicityModel(counts.ratios(), phrases, slopes, offset)
 
 
-def _calibration(sample: DataFrame, counts: Counts) -> DataFrame:
+def _calibration(sample: DataFrame, counts: Counts, phrases: Phrases) -> DataFrame:
     """The label of each document of `sample` (label, text), and its evidence by the counts of all others."""
-    shared = sample.sparkSession.sparkContext.broadcast(counts)
+    shared = sample.sparkSession.sparkContext.broadcast((counts, phrases))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, phrases = shared.value
         for batch in batches:
             for part in text_slices(batch, "text"):
-                rows = zip(part.column("text").to_pylist(), part.column("label").to_pylist(), strict=True)
-                evidence = pa.array([shared.value.evidence_without(*row) for row in rows], pa.float64())
-                yield pa.RecordBatch.from_arrays([part.column("label"), evidence], names=["label", "evidence"])
+                rows = list(zip(part.column("text").to_pylist(), part.column("label").to_pylist(), strict=True))
+                evidence = [pa.array([of(*row) for row in rows], pa.float64()) for of in (counts.evidence_without, phrases.evidence)]
+                yield pa.RecordBatch.from_arrays([part.column("label"), *evidence], names=["label", "words", "phrases"])
 
-    return sample.mapInArrow(run, "label int, evidence double")
+    return sample.mapInArrow(run, "label int, words double, phrases double")
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep_text: bool = False) -> DataFrame:
@@ -225,10 +222,6 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep_text: bool = Fals
     Null and empty texts hold no expression and get the score of no evidence. The text itself is returned only
     if `keep_text`. An input column named toxicity is replaced.
     """
-    ratios = docs.sparkSession.sparkContext.broadcast(model.ratios)
-    slope, offset = model.slope, model.offset
-
-    def make(texts: list[str | None]) -> list[np.ndarray]:
-        return [1 / (1 + np.exp(-np.clip(slope * ratios.value.evidence(texts) + offset, -50, 50)))]
-
-    return add_columns(docs, "text", T.StructType([T.StructField("toxicity", T.DoubleType())]), make, keep_text)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    added = T.StructType([T.StructField("toxicity", T.DoubleType())])
+    return add_columns(docs, "text", added, lambda texts: [shared.value.scores(texts)], keep_text)
