@@ -7,7 +7,10 @@ sample or a cohort is then a plain filter, whatever its size.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame
@@ -33,25 +36,40 @@ class Cut:
 NOTHING = Cut(-1.0, None)
 
 
-def cut_after(rows: DataFrame, draw: str, key: str, position: int | float) -> Cut:
-    """Where the first `position` rows of `rows` end; a float is a share of the rows, rounded down."""
-    low, width = 0.0, 1.0
-    while True:
-        inside = rows.where((F.col(draw) >= F.lit(low)) & (F.col(draw) < F.lit(low + width)))
-        slices = inside.groupBy(F.floor((F.col(draw) - F.lit(low)) * F.lit(SLICES / width)).alias("slice"))
-        counts = sorted(slices.agg(F.count(F.lit(1)).alias("n")).collect())
-        total = sum(n for _, n in counts)
-        if isinstance(position, float):
-            position = int(total * position)
-        position = min(position, total)
-        if position <= 0:
-            return NOTHING
-        for number, n in counts:
-            if position <= n:
-                break
-            position -= n
-        low, width = low + number * width / SLICES, width / SLICES
-        if n <= FEW or width <= FINEST:
-            last = rows.where((F.col(draw) >= F.lit(low)) & (F.col(draw) < F.lit(low + width))).orderBy(draw, key)
-            row = last.select(draw, key).offset(position - 1).first()
-            return Cut(row[0], row[1])
+def cuts_after(rows: DataFrame, draw: str, key: str, positions: Sequence[int | float]) -> list[Cut]:
+    """Where the first so many of `rows` end, for several positions at once; a float is a share of the rows, rounded down.
+
+    All positions are looked for in the same passes, so store `rows` first if their draws cost something.
+    """
+
+    def inside(low: float, width: float) -> Column:
+        return (F.col(draw) >= F.lit(low)) & (F.col(draw) < F.lit(low + width))
+
+    cuts, open_at, wanted = [NOTHING] * len(positions), {i: (0.0, 1.0) for i in range(len(positions))}, list(positions)
+    while open_at:
+        spans = sorted(set(open_at.values()))
+        which = reduce(lambda c, k: c.when(inside(*spans[k]), F.struct(F.lit(k), F.floor((F.col(draw) - spans[k][0]) * (SLICES / spans[k][1])))), range(len(spans)), F)
+        counted = rows.groupBy(which.alias("at")).count().where("at is not null").collect()
+        counts: dict[int, list[tuple[int, int]]] = defaultdict(list)
+        for (k, number), n in sorted(tuple(r) for r in counted):
+            counts[k].append((number, n))
+        for i, (low, width) in list(open_at.items()):
+            slices = counts[spans.index((low, width))]
+            total = sum(n for _, n in slices)
+            if isinstance(wanted[i], float):
+                wanted[i] = int(total * wanted[i])
+            wanted[i] = min(wanted[i], total)
+            if wanted[i] <= 0:
+                del open_at[i]
+                continue
+            for number, n in slices:
+                if wanted[i] <= n:
+                    break
+                wanted[i] -= n
+            low, width = low + number * width / SLICES, width / SLICES
+            open_at[i] = low, width
+            if n <= FEW or width <= FINEST:
+                row = rows.where(inside(low, width)).orderBy(draw, key).select(draw, key).offset(wanted[i] - 1).first()
+                cuts[i] = Cut(row[0], row[1])
+                del open_at[i]
+    return cuts

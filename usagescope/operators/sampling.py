@@ -6,12 +6,16 @@ not depend on partitioning, row order or cluster size, and a rerun gives the sam
 
 from __future__ import annotations
 
+from itertools import accumulate
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from usagescope.functions import unit_draw
-from usagescope.operators.cuts import cut_after
+from usagescope.operators.cuts import cuts_after
 from usagescope.operators.ranking import global_rank
+from usagescope.sources.storage import checkpoint_root
+
 
 def split_cohorts(
     df: DataFrame,
@@ -22,15 +26,15 @@ def split_cohorts(
 ) -> DataFrame:
     """Disjoint random cohorts of exact sizes, in order; everything else gets `rest`.
 
-    Rows are ordered by (draw, key). Each cohort ends at a row that is found from counts, so labelling is
-    one comparison per cohort, whatever the sizes.
+    Rows are ordered by (draw, key). Keys and draws are stored once. One search over them finds the rows at which
+    the cohorts end, so labelling is one comparison per cohort, whatever the sizes.
     """
     sizes = sizes if sizes is not None else [("never_engaged", 12), ("dormant", 12)]
-    rows = df.select(key).withColumn("_u", unit_draw(seed, "split_cohorts", key))
-    label, bound = F, 0
-    for name, size in sizes:
-        bound += size
-        label = label.when(cut_after(rows, "_u", key, bound).includes(F.col("_u"), F.col(key)), F.lit(name))
+    checkpoint_root(df.sparkSession)
+    rows = df.select(key).withColumn("_u", unit_draw(seed, "split_cohorts", key)).checkpoint()
+    label = F
+    for (name, _), cut in zip(sizes, cuts_after(rows, "_u", key, list(accumulate(n for _, n in sizes))), strict=True):
+        label = label.when(cut.includes(F.col("_u"), F.col(key)), F.lit(name))
     return rows.select(key, (label.otherwise(F.lit(rest)) if sizes else F.lit(rest)).alias("cohort"))
 
 
@@ -42,22 +46,25 @@ def sample_fraction(df: DataFrame, key: str, p: float = 0.45, seed: int = 42) ->
 def sample_exact(df: DataFrame, key: str, fraction: float = 0.6, seed: int = 42) -> DataFrame:
     """Keep exactly floor(n * fraction) of the n distinct keys: those with the smallest (u, key).
 
-    The last of them is found from the keys alone; the rows are then filtered by comparing with it.
+    The last of them is found from the keys alone, which are stored once with their draws; the rows are then
+    filtered by comparing with it.
     """
     draw = unit_draw(seed, "sample_exact", key)
-    cut = cut_after(df.select(key).distinct().withColumn("_u", draw), "_u", key, float(fraction))
+    checkpoint_root(df.sparkSession)
+    (cut,) = cuts_after(df.select(key).distinct().withColumn("_u", draw).checkpoint(), "_u", key, [float(fraction)])
     return df.where(cut.includes(draw, F.col(key))).dropDuplicates([key])
 
 
 def sample_per_group(df: DataFrame, group: str, key: str, k: int = 2, seed: int = 42) -> DataFrame:
     """Keep up to k distinct keys per group, those with the smallest (u, key).
 
-    A `row_number() <= k` filter lets Spark keep only the first k rows per group inside every map task
-    before the shuffle, so even a group holding a large share of the rows sends little data.
+    A rank filter lets Spark keep only the first k keys per group inside every map task before the shuffle, so
+    even a group holding a large share of the rows sends little data. Copies of a key share its rank, and are
+    dropped from the few rows that are left.
     """
-    rows = df.dropDuplicates([key]).withColumn("_u", unit_draw(seed, "sample_per_group", key))
-    w = Window.partitionBy(group).orderBy("_u", key)
-    return rows.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= F.lit(k)).drop("_u", "_rn")
+    w = Window.partitionBy(group).orderBy(unit_draw(seed, "sample_per_group", key), key)
+    first = df.withColumn("_rank", F.dense_rank().over(w)).where(F.col("_rank") <= F.lit(k))
+    return first.drop("_rank").dropDuplicates([key])
 
 
 def assign_weighted(
