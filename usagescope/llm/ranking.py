@@ -73,27 +73,30 @@ _NAMES = [c.split()[0] for c in _SEGMENT.split(", ")]
 _ARROW = pa.schema([(c, pa.int64() if c.startswith("n_") else pa.binary()) for c in _NAMES])
 
 
-def _index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    segment = _Segment()
-    for batch in batches:
-        for part in text_slices(batch, "text"):
-            for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                segment.add(doc_id, text)
-                if segment.size >= SEGMENT_BYTES:
-                    yield segment.row()
-                    segment = _Segment()
-    if segment.ids:
-        yield segment.row()
-
-
-def index_documents(docs: DataFrame) -> DataFrame:
+def _index(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        segment = _Segment()
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
+                    segment.add(doc_id, text)
+                    if segment.size >= size:
+                        yield segment.row()
+                        segment = _Segment()
+        if segment.ids:
+            yield segment.row()
+
+    return run
+
+
+def index_documents(docs: DataFrame, segment_bytes: int = SEGMENT_BYTES) -> DataFrame:
     """The segments of `docs` (doc_id, text), stored in the session's shared folder.
 
     Documents without an id or without any term take no part.
     """
     path = shared_dir(docs.sparkSession, "postings")
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).where("doc_id is not null")
-    rows.mapInArrow(_index, _SEGMENT).write.parquet(path)
+    rows.mapInArrow(_index(segment_bytes), _SEGMENT).write.parquet(path)
     return docs.sparkSession.read.parquet(path)
 
 
