@@ -1,27 +1,31 @@
 """Quality of documents by attention over their passages.
 
 A document is a bag of passages, and only the bag has a label. Every passage is encoded as figures about its
-characters, words and repetitions. Gated attention gives each passage a weight, and the weighted mean of the
+characters, words and repetitions. Words that good or bad documents prefer add to this: how much each is worth is
+learnt from one half of the labelled documents for the other, so that no document vouches for its own words. Gated attention gives each passage a weight, and the weighted mean of the
 passages, with the weights learnt from the document labels, is scored. A few bad passages can therefore
 decide on a long text, and every passage of a text takes part.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagescope.llm.batches import add_columns
+from usagescope.llm.batches import add_columns, text_slices
 
 PASSAGE_WORDS = 100
 #: Labelled documents that the model is fitted on, at most; they are drawn by a hash of doc_id.
 SAMPLE_DOCS = 6_000
-#: Passages of one document that take part in fitting, evenly spread over the text. Scoring uses all.
-FIT_PASSAGES = 64
+#: A word is worth something if so many of them hold it.
+WORD_DOCS = 5
 HIDDEN = 16
 STEPS = 600
 RATE = 0.02
@@ -38,11 +42,15 @@ _CLASS[128:] = 5
 for _k, _sign in enumerate(_SIGNS):
     _CLASS[_sign] = 6 + _k
 CLASSES = 6 + len(_SIGNS)
-FEATURES = CLASSES + 7
+FEATURES = CLASSES + 10
 
 
-def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """A row of figures for every passage of every text, and the number of passages of each text (1 at least)."""
+def encode(texts: list[str | None], worth: dict[bytes, np.ndarray], halves: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """A row of figures for every passage of every text, and the number of passages of each text (1 at least).
+
+    `worth` has two values for each word, one from either half of the labelled documents. `halves` names the one
+    that each text may use; without it both count.
+    """
     split = [t.encode().split() if t else [] for t in texts]
     words = [w for ws in split for w in ws]
     sizes = np.array([len(ws) for ws in split], np.int64)
@@ -77,7 +85,13 @@ def encode(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         again.append(1 - np.bincount(passage[new], minlength=total) / n)
     # Words of one or two bytes, and the passage's length.
     short = np.bincount(passage[long <= 2], minlength=total) / n
-    out[:, CLASSES:] = np.stack([np.log1p(mean), np.log1p(spread), same, *again, short, np.log1p(n) / 5], axis=1)
+    nothing = np.zeros(2)
+    values = np.array([worth.get(w, nothing) for w in number])
+    value = values.mean(axis=1)[ids] if halves is None else values[ids, np.array(halves)[doc]]
+    usual, best, worst = np.bincount(passage, weights=value, minlength=total) / n, np.zeros(total), np.zeros(total)
+    np.maximum.at(best, passage, value)
+    np.minimum.at(worst, passage, value)
+    out[:, CLASSES:] = np.stack([np.log1p(mean), np.log1p(spread), same, *again, short, np.log1p(n) / 5, usual, best, worst], axis=1)
     return out, passages
 
 
@@ -86,9 +100,10 @@ class QualityModel:
     mean: np.ndarray
     scale: np.ndarray
     weights: dict[str, np.ndarray]
+    worth: dict[bytes, np.ndarray]
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        rows, passages = encode(texts)
+        rows, passages = encode(texts, self.worth)
         return _forward(self.weights, (rows - self.mean) / self.scale, np.cumsum(passages) - passages, passages)[0]
 
 
@@ -140,6 +155,30 @@ def _train(x: np.ndarray, passages: np.ndarray, label: np.ndarray) -> dict[str,
     return w
 
 
+def _worth_of_words(sample: DataFrame) -> dict[bytes, np.ndarray]:
+    """How much more often good documents hold each word than bad ones, by half of `sample` (half, label, text)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                held: Counter[tuple[bytes, int]] = Counter()
+                for half, label, text in zip(*(part.column(c).to_pylist() for c in ("half", "label", "text")), strict=True):
+                    # The empty word stands for the document itself.
+                    held.update((w, 2 * half + int(label)) for w in {b"", *text.encode().split()})
+                word, part_of = zip(*held, strict=True)
+                yield pa.RecordBatch.from_arrays([pa.array(word, pa.binary()), pa.array(part_of), pa.array(list(held.values()))], names=["word", "part", "docs"])
+
+    parts = [F.sum(F.when(F.col("part") == k, F.col("docs")).otherwise(0)).alias(f"n{k}") for k in range(4)]
+    rows = sample.mapInArrow(count, "word binary, part long, docs long").groupBy("word").agg(*parts).where(F.col("n0") + F.col("n1") + F.col("n2") + F.col("n3") >= WORD_DOCS)
+    table = rows.toArrow()
+    counts = np.stack([table[f"n{k}"].to_numpy() for k in range(4)], axis=1).reshape(-1, 2, 2)
+    words = table["word"].to_pylist()
+    if b"" not in words:
+        return {}
+    share = np.log((counts + 1) / (counts[words.index(b"")] + 2))
+    return dict(zip(words, share[:, :, 1] - share[:, :, 0], strict=True))
+
+
 def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     """Learn from `docs` (doc_id, text) and `labels` (doc_id, quality: 0 or 1), at most SAMPLE_DOCS of them.
 
@@ -151,21 +190,26 @@ def fit_quality(docs: DataFrame, labels: DataFrame) -> QualityModel:
     drawn = ids.join(known, "doc_id").orderBy(F.xxhash64("doc_id", F.lit("quality")), "doc_id").limit(SAMPLE_DOCS)
     texts = docs.select("doc_id", F.col("text").cast("string").alias("text")).where("text is not null")
 
-    def passages(texts: list[str]) -> list[list]:
-        rows, count = encode(texts)
-        starts = np.cumsum(count) - count
-        picked = [np.unique(np.linspace(a, a + n - 1, min(n, FIT_PASSAGES)).astype(int)) for a, n in zip(starts, count, strict=True)]
-        return [[rows[p].ravel().tolist() for p in picked]]
+    half = F.pmod(F.xxhash64("doc_id", F.lit("half")), F.lit(2)).cast("int").alias("half")
+    sample = texts.join(F.broadcast(drawn), "doc_id").select(half, "label", "text")
+    worth = _worth_of_words(sample)
+    shared = docs.sparkSession.sparkContext.broadcast(worth)
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                rows, count = encode(part.column("text").to_pylist(), shared.value, [1 - h for h in part.column("half").to_pylist()])
+                found = [p.ravel().tolist() for p in np.split(rows, np.cumsum(count)[:-1])]
+                yield pa.RecordBatch.from_arrays([part.column("label"), pa.array(found, pa.list_(pa.float64()))], names=["label", "passages"])
 
-    added = T.StructType([T.StructField("passages", T.ArrayType(T.DoubleType()))])
-    table = add_columns(texts.join(F.broadcast(drawn), "doc_id").select("label", "text"), "text", added, passages).toArrow()
+    table = sample.mapInArrow(passages, "label double, passages array<double>").toArrow()
     bags = [np.array(p).reshape(-1, FEATURES) for p in table["passages"].to_pylist()]
     if not bags:
         zero = {"encode": np.zeros((FEATURES, 1)), "encode_bias": np.zeros(1), "content": np.zeros((1, 1)), "gate": np.zeros((1, 1))}
-        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), zero | {"attend": np.zeros(1), "score": np.zeros(1), "score_bias": np.zeros(1)})
+        return QualityModel(np.zeros(FEATURES), np.ones(FEATURES), zero | {"attend": np.zeros(1), "score": np.zeros(1), "score_bias": np.zeros(1)}, {})
     x = np.concatenate(bags)
     mean, scale = x.mean(axis=0), x.std(axis=0) + 1e-2
-    return QualityModel(mean, scale, _train((x - mean) / scale, np.array(list(map(len, bags))), table["label"].to_numpy()))
+    return QualityModel(mean, scale, _train((x - mean) / scale, np.array(list(map(len, bags))), table["label"].to_numpy()), worth)
 
 
 def score_quality(docs: DataFrame, model: QualityModel, keep_text: bool = False) -> DataFrame:
