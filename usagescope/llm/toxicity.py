@@ -47,9 +47,9 @@ class Ratios:
     known: np.ndarray
     unseen: np.ndarray
 
-    def evidence(self, texts: list[str | None]) -> np.ndarray:
-        """Of each text's expressions, the largest ratio for a character; 0 for a text without words."""
-        words = [set(words_of(t)) for t in texts]
+    def evidence(self, texts: list[list[str]]) -> np.ndarray:
+        """Of the words of each text, the largest ratio for a character; 0 for a text without words."""
+        words = list(map(set, texts))
         of: dict[str, float] = {}
         for block in blocks(set().union(*words)):
             grams, owner = word_grams(block, ORDER)
@@ -68,7 +68,8 @@ class ToxicityModel:
     offset: float
 
     def scores(self, texts: list[str | None]) -> np.ndarray:
-        evidence = np.stack([self.ratios.evidence(texts), np.array([self.phrases.evidence(t) for t in texts])], axis=1)
+        words = list(map(words_of, texts))
+        evidence = np.stack([self.ratios.evidence(words), np.array(list(map(self.phrases.evidence, words)))], axis=1)
         return 1 / (1 + np.exp(-np.clip(evidence @ self.slopes + self.offset, -50, 50)))
 
 
@@ -144,9 +145,9 @@ class Counts:
         unseen = np.log(_left(self.total[1], self.kinds[1])) - np.log(_left(self.total[0], self.kinds[0]))
         return Ratios((toxic - ordinary).astype(np.float32), self.known, unseen.astype(np.float32))
 
-    def evidence_without(self, text: str, label: int) -> float:
+    def evidence_without(self, words: list[str], label: int) -> float:
         """The evidence of a counted document, by the counts of all others."""
-        words = list(set(words_of(text)))
+        words = list(set(words))
         if not words:
             return 0.0
         grams, owner = word_grams(words, ORDER)
@@ -209,7 +210,7 @@ def _calibration(sample: DataFrame, counts: Counts, phrases: Phrases) -> DataFra
         counts, phrases = shared.value
         for batch in batches:
             for part in text_slices(batch, "text"):
-                rows = list(zip(part.column("text").to_pylist(), part.column("label").to_pylist(), strict=True))
+                rows = list(zip(map(words_of, part.column("text").to_pylist()), part.column("label").to_pylist(), strict=True))
                 evidence = [pa.array([of(*row) for row in rows], pa.float64()) for of in (counts.evidence_without, phrases.evidence)]
                 yield pa.RecordBatch.from_arrays([part.column("label"), *evidence], names=["label", "words", "phrases"])
 
