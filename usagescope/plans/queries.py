@@ -9,7 +9,7 @@ import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from usagescope.operators import activity, approx, dashboard, features, lifetimes, models, patterns, quality, retention, sampling, steps, value
+from usagescope.operators import activity, approx, dashboard, features, lifetimes, models, patterns, quality, removal, retention, sampling, steps, value
 from usagescope.plans import jobs
 from usagescope.sources import load
 from usagescope.sources import extract, repair
@@ -442,6 +442,10 @@ def frequent_session_patterns(spark: SparkSession, root: str) -> DataFrame:
     return patterns.frequent_session_patterns(read_session_steps(spark, root))
 
 
+def feature_removal_effect(spark: SparkSession, root: str) -> DataFrame:
+    return removal.feature_removal_effect(read_session_steps(spark, root))
+
+
 def transaction_login_lookup(spark: SparkSession, root: str) -> DataFrame:
     t = typed_tables(spark, root)
     return steps.transaction_login_lookup(t.transactions, t.logins, read_session_steps(spark, root))
@@ -466,6 +470,13 @@ def lapse_survival_curve(spark: SparkSession, root: str) -> DataFrame:
     return lifetimes.lapse_survival_curve(t.customers, t.logins)
 
 
+def reach_of_any_period(spark: SparkSession, root: str) -> DataFrame:
+    """Store a sketch per feature and month in a new shared folder, and answer every period from these."""
+    stored = shared_dir(spark, "feature-reach")
+    approx.summarise_feature_reach(typed_tables(spark, root).uses).write.parquet(stored)
+    return approx.reach_of_any_period(spark.read.parquet(stored))
+
+
 def historical_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """The tables as of 2026-03-31, stored in a new shared folder; returns the rows that they hold."""
     return write_snapshot(spark, root, shared_dir(spark, "snapshot"))

@@ -1,6 +1,7 @@
 """Structured Streaming jobs that keep activity figures current as events arrive."""
 
 from usagescope.streaming.alerts import read_dormancy_alerts, stream_dormancy_alerts
+from usagescope.streaming.conversion import read_login_conversion, stream_login_conversion
 from usagescope.streaming.jobs import (
     read_result,
     stream_daily_revenue,
@@ -13,6 +14,8 @@ from usagescope.streaming.jobs import (
 __all__ = [
     "read_dormancy_alerts",
     "stream_dormancy_alerts",
+    "read_login_conversion",
+    "stream_login_conversion",
     "read_result",
     "stream_daily_revenue",
     "stream_feature_counts",
