@@ -7,25 +7,29 @@ suffix of the corpus that starts with a window is an occurrence, and neighbourin
 up to a longest match.
 
 Words that no item uses can't take part in a match. They end a suffix, and suffixes that end before the
-shortest window are left out of the array, which therefore stays small however large the corpus is. Documents
-are never shuffled. Items go to the executors in blocks of bounded size.
+shortest window are left out of the array, which therefore stays small however large the corpus is.
+
+Items go to the executors in blocks of bounded size. A benchmark of several blocks is looked up one block after
+the other, so that neither the driver nor an executor ever holds more than one. Documents are read once for each
+block, and shuffled only if there are several.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagescope.llm.batches import add_columns
+from usagescope.llm.batches import add_columns, free_name
+from usagescope.sources.storage import checkpoint_root
 
-#: Characters of benchmark text in a block; a longer item is a block of its own.
+#: Characters of benchmark text that a block has on average. Items are dealt by a hash and never cut.
 BLOCK_CHARS = 16 << 20
 
 #: ASCII letters in lower case and digits stay, other ASCII characters part words, all further characters stay.
@@ -118,19 +122,19 @@ class Items:
         return [sorted(set(m)) for m in out]
 
 
-def _blocks(benchmark: DataFrame) -> Iterator[list[Row]]:
-    rows = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and text is not null")
-    block, held = [], 0
-    for row in rows.toLocalIterator():
-        if block and held + len(row.text) > BLOCK_CHARS:
-            yield block
-            block, held = [], 0
-        block.append(row)
-        held += len(row.text)
-    yield block
+def _hit(matches: F.Column) -> F.Column:
+    """Number of words inside any of the matches."""
+
+    def add(seen: F.Column, x: F.Column) -> F.Column:
+        hit = seen["hit"] + F.greatest(F.lit(0).cast("long"), x["end"] - F.greatest(x["start"], seen["end"]))
+        return F.struct(hit.alias("hit"), F.greatest(seen["end"], x["end"]).alias("end"))
+
+    spans = F.array_sort(F.transform(matches, lambda m: F.struct(m["start"].alias("start"), (m["start"] + m["words"]).alias("end"))))
+    none = F.struct(F.lit(0).cast("long").alias("hit"), F.lit(0).cast("long").alias("end"))
+    return F.aggregate(spans, none, add, lambda seen: seen["hit"])
 
 
-def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, words: int = 10, keep_text: bool = True) -> DataFrame:
+def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, words: int = 10, keep_text: bool = True, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """`docs` with the longest verbatim matches of `benchmark` (item_id, text) in each document.
 
     Adds n_words, n_hit (words inside any match), item_ids (of the matching items, each once) and matches
@@ -138,30 +142,44 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, words: int = 10,
     has no words. Items without an id or a text take no part; repeated items count once. Input columns with the
     names of added ones are replaced.
     """
-    session = docs.sparkSession.sparkContext
-    blocks = [session.broadcast(Items.of(rows, words)) for rows in _blocks(benchmark)]
-    long = T.LongType()
-    added = T.StructType(
-        [T.StructField("n_words", long), T.StructField("n_hit", long), T.StructField("item_ids", T.ArrayType(long)), T.StructField("matches", MATCHES)]
-    )
-
-    def make(texts: list[str | None]) -> list[list]:
-        split = [words_of(t) for t in texts]
-        found = [[] for _ in texts]
-        for block in blocks:
-            for all_matches, more in zip(found, block.value.matches(split), strict=True):
-                all_matches += more
-        hit = []
-        for matches, in_text in zip(found, split, strict=True):
-            inside = np.zeros(len(in_text) + 1 if matches else 1, np.int64)
-            for _, start, size in matches:
-                inside[start] += 1
-                inside[start + size] -= 1
-            hit.append(int((np.cumsum(inside) > 0).sum()))
-        items = [sorted({m[0] for m in matches}) for matches in found]
-        return [list(map(len, split)), hit, items, [[dict(zip(("item_id", "start", "words"), m, strict=True)) for m in matches] for matches in found]]
-
-    return add_columns(docs, "text", added, make, keep_text)
+    session = docs.sparkSession
+    items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where("item_id is not null and text is not null").distinct()
+    blocks = max(1, -(-(items.agg(F.sum(F.length("text"))).first()[0] or 0) // block_chars))
+    added = T.StructType([T.StructField("n_words", T.LongType()), T.StructField("matches", MATCHES)])
+    docs = docs.drop("n_words", "n_hit", "item_ids", "matches")
+
+    def look_up(docs: DataFrame, block: int, keep_text: bool) -> tuple[DataFrame, Broadcast]:
+        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
+        shared = session.sparkContext.broadcast(Items.of(rows, words))
+
+        def make(texts: list[str | None]) -> list[list]:
+            split = [words_of(t) for t in texts]
+            found = shared.value.matches(split)
+            return [list(map(len, split)), [[dict(zip(("item_id", "start", "words"), m, strict=True)) for m in matches] for matches in found]]
+
+        return add_columns(docs, "text", added, make, keep_text), shared
+
+    if blocks == 1:
+        found, _ = look_up(docs, 0, keep_text)
+    else:
+        # What a text matches does not depend on its document, so a digest of the text ties the blocks' results together.
+        checkpoint_root(session)
+        digest = free_name(docs, "text_digest")
+        keyed = docs.withColumn(digest, F.sha2("text", 256))
+        earlier = None
+        for block in range(1, blocks):
+            found, shared = look_up(keyed.select(digest, "text"), block, False)
+            hits = found.where(F.size("matches") > 0).select(digest, F.explode("matches").alias("match")).distinct().checkpoint()
+            shared.destroy()
+            earlier = earlier.unionByName(hits) if earlier else hits
+        more = earlier.groupBy(digest).agg(F.collect_set("match").alias("more"))
+        found, _ = look_up(keyed, 0, keep_text)
+        joined = found.join(more.withColumnRenamed("more", name := free_name(found, "more")), digest, "left")
+        both = F.array_sort(F.concat("matches", F.coalesce(name, F.array().cast(MATCHES))))
+        found = joined.withColumn("matches", both).drop(digest, name)
+    ids = F.array_sort(F.array_distinct(F.col("matches.item_id")))
+    kept = [F.col(f"`{c}`") for c in found.columns if c not in ("n_words", "matches")]
+    return found.select(*kept, "n_words", _hit(F.col("matches")).alias("n_hit"), ids.alias("item_ids"), "matches")
 
 
 def ids_digest(ids: str) -> F.Column:

@@ -9,8 +9,8 @@ the shard of these two. Fingerprints within the radius differ in at most `radius
 meets. Each shard is indexed by a BK-tree, in which a node's children are keyed by their distance from it, and
 is searched by following only the edges whose key is within the radius of the query's own distance.
 
-The trees of a shard travel to the tasks that search them through a shuffle, so neither the driver nor any
-task ever holds the fingerprints of the whole corpus.
+Shards travel to the tasks that search them through a shuffle, and a task holds a bounded number of fingerprints
+at a time. A shard with more is dealt into parts, and every two parts are searched together by some task.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ SEED = 42
 _LANES = np.uint64(0x0001000100010001)
 _AT_ONCE = 65_535
 
+#: Fingerprints of a shard that are searched together.
+SHARD = 200_000
+
 #: Query and node pairs that a search compares at once.
 _FRONTIER = 1 << 20
 
@@ -140,31 +143,54 @@ def _spanning(n: int, pairs: Iterator[tuple[np.ndarray, np.ndarray]]) -> np.ndar
     return root
 
 
-def _links(radius: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(batches) if (batches := list(batches)) else None
-        if table is None or not table.num_rows:
-            return
+def _links(radius: int, held_least: int):
+    def links(table: pa.Table) -> pa.RecordBatch:
         bits = table["bits"].to_numpy().view(np.uint64)
         _, shard = np.unique(table["shard"].to_numpy(), return_inverse=True)
         root = _spanning(len(bits), Trees(shard, bits).search(shard, bits, radius))
         tied = np.flatnonzero(root != np.arange(len(root)))
-        yield pa.RecordBatch.from_arrays([pa.array(bits[x].view(np.int64)) for x in (tied, root[tied])], names=["a", "b"])
+        return pa.RecordBatch.from_arrays([pa.array(bits[x].view(np.int64)) for x in (tied, root[tied])], names=["a", "b"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The batches are sorted by shard; all shards but the last one held are complete."""
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= held_least:
+                table = pa.Table.from_batches(held)
+                shard = table["shard"].to_numpy()
+                if last := int(np.searchsorted(shard, shard[-1])):
+                    yield links(table.slice(0, last))
+                held = table.slice(last).combine_chunks().to_batches()
+        if held:
+            yield links(pa.Table.from_batches(held))
 
     return run
 
 
-def link_fingerprints(distinct: DataFrame, radius: int = 2) -> DataFrame:
+def _split(dealt: DataFrame, most: int) -> DataFrame:
+    """`dealt` (bits, shard) with shards of over `most` rows split, so that any two rows of one still meet somewhere."""
+    large = dealt.groupBy("shard").agg(F.count("*").alias("n")).where(F.col("n") > most)
+    parts = large.select("shard", F.ceil(2 * F.col("n") / most).alias("parts"))
+    own = F.pmod(F.xxhash64("bits", F.lit("part")), F.col("parts"))
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1), lambda x: x != own)
+    pairs = F.transform(others, lambda x: F.xxhash64("shard", F.least(x, own), F.greatest(x, own)))
+    return dealt.join(parts, "shard", "left").select("bits", F.explode(F.coalesce(pairs, F.array("shard"))).alias("shard"))
+
+
+def link_fingerprints(distinct: DataFrame, radius: int = 2, most: int = SHARD) -> DataFrame:
     """Pairs (a, b) of the distinct fingerprints `bits` that tie together all that are within the radius.
 
     A pair of fingerprints within the radius need not be a row itself, but a path of rows joins the two.
+    Shards of over `most` fingerprints are split.
     """
     cuts = [round(i * 64 / (radius + 2)) for i in range(radius + 3)]
     masks = [sum(1 << k for i in two for k in range(cuts[i], cuts[i + 1])) for two in combinations(range(radius + 2), 2)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     shards = F.array(*(F.xxhash64(F.lit(i), F.col("bits").bitwiseAND(F.lit(m).cast("long"))) for i, m in enumerate(signed)))
-    dealt = distinct.select("bits", F.explode(shards).alias("shard")).repartition("shard")
-    return dealt.mapInArrow(_links(radius), "a long, b long")
+    dealt = distinct.select("bits", F.explode(shards).alias("shard"))
+    sorted_shards = _split(dealt, most).repartition("shard").sortWithinPartitions("shard")
+    return sorted_shards.mapInArrow(_links(radius, most), "a long, b long")
 
 
 def near_copies(docs: DataFrame, words: int = 3, radius: int = 2) -> DataFrame:
