@@ -71,7 +71,7 @@ def test_neighbours_reach_the_recall_they_promise(spark):
     vectors = (centres[rng.integers(0, 12, 3000)] + 0.7 * rng.normal(size=(3000, 32))).astype(np.float32)
     vectors[100:400] = vectors[100]  # many copies of one vector
     rows = [(k, v.tolist()) for k, v in enumerate(vectors)]
-    odd = [(9001, None), (9002, [0.0] * 32), (9003, [float("nan")] * 32), (9004, [None] * 32), (None, [1.0] * 32)]
+    odd = [(9001, None), (9002, [0.0] * 32), (9003, [float("nan")] * 32), (9004, [None] * 32), (None, [1.0] * 32), (9020, [1.0]), (9040, []), (40, vectors[40].tolist())]
     table = spark.createDataFrame(rows + odd, "vec_id long, embedding array<float>")
     found = nearest(table, F.col("vec_id") % 20 == 0, 10).collect()
     by_query = {}
