@@ -15,8 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 from usagescope.functions import iso_day, months_index
 from usagescope.sources.incremental import complete_batches, read_batches
 from usagescope.sources.storage import path_exists
+from usagescope.streaming.jobs import store_first
 
 _ROWS = "customer_id long, day date, login_id long, month int, batch long"
+_ARRIVED = "customer_id long, day date, login_id long, batch long"
 _COUNTS = "day date, logins long, converted long"
 
 
@@ -33,8 +35,8 @@ def login_conversion(rows: DataFrame) -> DataFrame:
 
 
 def _count_touched_days(root: str):
-    def run(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
+    def run(spark: SparkSession, batch_id: int) -> None:
+        batch = read_batches(spark, f"{root}/arrived", [batch_id], _ARRIVED).drop("batch")
         # A micro-batch that is run again holds the same rows and replaces its own files.
         batch.withColumns({"month": months_index("day"), "batch": F.lit(batch_id)}).write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic"
@@ -59,7 +61,7 @@ def stream_login_conversion(logins: DataFrame, transactions: DataFrame, root: st
     visits = logins.select("customer_id", iso_day("login_date").alias("day"), "login_id").where("login_id is not null")
     paid = transactions.select("customer_id", iso_day("transaction_date").alias("day"), F.lit(None).cast("long").alias("login_id"))
     rows = visits.unionByName(paid).where("customer_id is not null and day is not null")
-    writer = rows.writeStream.foreachBatch(_count_touched_days(root)).option("checkpointLocation", checkpoint).queryName("login_conversion")
+    writer = rows.writeStream.foreachBatch(store_first(rows, f"{root}/arrived", _count_touched_days(root))).option("checkpointLocation", checkpoint).queryName("login_conversion")
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 minutes")).start()
 
 
