@@ -14,7 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from usagescope.llm import packing
+from usagescope.llm import identifiers, packing
 from usagescope.llm.components import components
 from usagescope.llm.decontamination import find_benchmark_text, ids_digest
 from usagescope.llm.identifiers import find_identifiers, known_spans, learn_patterns, mask_identifiers
@@ -197,6 +197,21 @@ def test_contexts_reveal_identifiers_of_any_shape(spark):
     assert {k: v for k, v in found.items() if v} == {k: [name] for k, name in unseen.items()} | {910: ["qwertz_u"]}
 
 
+def test_contexts_do_not_depend_on_the_size_of_the_filter(spark, monkeypatch):
+    """With very many patterns a filter passes nearly everything; the tables of patterns still decide."""
+    rows = [(k, f"{prose(9)} please write to {prose(1)}{k}@mail.example.com for details {prose(5)}") for k in range(60)]
+    rows += [(k, f"please write to QX-Zebra{k % 3} for details {prose(9)}") for k in range(60, 90)] + [(90, None), (91, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+
+    def found() -> list[str]:
+        return sorted(map(str, find_identifiers(docs, learn_patterns(docs)).collect()))
+
+    usual = found()
+    assert sum("other" in row for row in usual) == 30
+    monkeypatch.setattr(identifiers, "FILTER_BITS", 64)
+    assert found() == usual
+
+
 def test_packing_keeps_every_token_once(spark, monkeypatch):
     from tokenizers import Tokenizer
 

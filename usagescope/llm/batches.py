@@ -37,16 +37,23 @@ def free_name(docs: DataFrame, name: str) -> str:
 
 
 def add_columns(
-    docs: DataFrame, text: str, added: T.StructType, make: Callable[[list], list], keep_text: bool = False, limit: int = TEXT_BYTES
+    docs: DataFrame,
+    text: str,
+    added: T.StructType,
+    make: Callable[..., list],
+    keep_text: bool = False,
+    limit: int = TEXT_BYTES,
+    beside: str | None = None,
 ) -> DataFrame:
     """The other columns of `docs`, its text if `keep_text`, and the columns `added`, made from the texts.
 
     `make` gets the texts (None for null) of a run of rows with at most `limit` bytes and returns one list or array per added
-    column. An input column that has the name of an added one is replaced.
+    column. An input column that has the name of an added one is replaced. The column `beside` is dropped; `make` gets its
+    values too.
     """
     names = {f.name.lower() for f in added}
-    others = [c for c in docs.columns if c != text and c.lower() not in names]
-    rows = docs.select(*[docs[f"`{c}`"] for c in others], docs[f"`{text}`"].cast("string").alias(text))
+    others = [c for c in docs.columns if c not in (text, beside) and c.lower() not in names]
+    rows = docs.select(*[docs[f"`{c}`"] for c in others], docs[f"`{text}`"].cast("string").alias(text), *([beside] if beside else []))
     kept = len(others) + keep_text
     schema = T.StructType([*rows.schema.fields[:kept], *added.fields])
 
@@ -54,7 +61,7 @@ def add_columns(
         types = [to_arrow_type(f.dataType) for f in added]
         for batch in batches:
             for part in text_slices(batch, text, limit):
-                made = make(part.column(text).to_pylist())
+                made = make(*[part.column(c).to_pylist() for c in (text, beside) if c])
                 columns = part.columns[:kept] + [pa.array(m, type=t) for m, t in zip(made, types, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=schema.names)
 

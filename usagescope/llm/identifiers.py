@@ -8,24 +8,26 @@ rather than elsewhere. What stands in a strongly trusted pattern, or between two
 identifier of no known form, whatever its characters. Ordinary words, which the graph tells by their other places,
 are left alone.
 
-Patterns are kept as text. Executors get all of them, so their number has a bound: one needs a certain share of all
-seeds' contexts once there are more of these than MOST times SUPPORT.
+Patterns are kept as text, and their number has no bound, so they stay in tables. Executors get a filter of fixed size
+that passes all of them and little else. What it passes in the texts is then joined with the tables.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass, field
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from itertools import chain, compress
 
+import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from usagescope.llm.batches import add_columns, text_slices
+from usagescope.llm.batches import add_columns, free_name, text_slices
 from usagescope.sources.storage import checkpoint_root
 
 KINDS = ("email", "ip", "card", "phone")
@@ -56,8 +58,8 @@ RARELY = 20
 #: From this confidence on a pattern is trusted together with one on the other side, or alone.
 TRUST = 0.8
 STRONG = 0.9
-#: Patterns and ordinary words that are sent to the executors, at most.
-MOST = 1 << 19
+#: Bits of a filter. With more entries it passes more that is none, which costs time but changes no result.
+FILTER_BITS = 1 << 26
 
 
 def _luhn(digits: str) -> bool:
@@ -92,21 +94,43 @@ def known_spans(text: str | None) -> list[tuple[str, int, int]]:
     return found
 
 
+class Filter:
+    """Passes every text that it was made of, and a few others."""
+
+    def __init__(self, entries: DataFrame) -> None:
+        """`entries` has one column of texts. However many there are, the driver gets FILTER_BITS at most."""
+        place = F.xxhash64(entries[0]).bitwiseAND(F.lit(FILTER_BITS - 1))
+        bit = F.expr("shiftleft(1, cast(place % 8 as int))")
+        cells = entries.select(place.alias("place")).groupBy(F.expr("cast(place div 8 as int)").alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
+        self.cells = np.zeros(FILTER_BITS // 8, np.uint8)
+        self.cells[cells["cell"].to_numpy()] = cells["bits"].to_numpy()
+
+    def passed(self, texts: Iterable[str]) -> set[str]:
+        texts, last = list(texts), 8 * len(self.cells) - 1
+        # The seed that Spark's own function has.
+        places = np.fromiter((xxhash.xxh64_intdigest(t.encode(), 42) & last for t in texts), np.int64, len(texts))
+        return set(compress(texts, (self.cells[places >> 3] >> (places & 7) & 1).tolist()))
+
+
 @dataclass(frozen=True)
 class Contexts:
-    """Trusted patterns with their confidence, and the hashes of ordinary words that stand in them too."""
+    """What tells identifiers: `clues` (clue, trust) are trusted patterns, and ordinary words that stand in them too.
 
-    trust: dict[str, float] = field(default_factory=dict)
-    ordinary: frozenset[int] = frozenset()
+    An ordinary word is named by `_ordinary` and has no trust. Both are None if there is no trusted pattern.
+    """
 
-    def __post_init__(self) -> None:
-        object.__setattr__(self, "anchors", _anchors(self.trust))
+    clues: DataFrame | None = None
+    likely: Filter | None = None
 
 
 def _key(words: str) -> int:
     return xxhash.xxh64_intdigest(words.encode()) >> 1
 
 
+def _ordinary(word: str) -> str:
+    return f"={_key(word)}"
+
+
 def _gaps(text: str, known: list[tuple[str, int, int]]) -> Iterator[tuple[int, int, int]]:
     """Stretches of text without known identifiers, each with the end of the identifier that follows it."""
     at = 0
@@ -154,21 +178,32 @@ def _patterns(side: str, runs: list[list[str]]) -> list[str]:
     return [p for p in (side + " ".join(run) for run in runs) if len(p) <= _LONGEST and _SEED not in p]
 
 
-def _anchors(patterns: dict[str, float] | frozenset[str]) -> dict[str, frozenset[str]]:
+def _anchor(pattern: Column) -> Column:
+    """The word of a pattern that is next to what stands in it, behind two marks of its side."""
+    side, words = F.substring(pattern, 1, 1), F.split(F.expr("substring(pattern, 2)"), " ")
+    return F.concat(side, side, F.when(side == "<", F.element_at(words, -1)).otherwise(words[0]))
+
+
+def _anchors(patterns: Iterable[str]) -> dict[str, set[str]]:
     """By side, the words of patterns that are next to what stands in them."""
-    return {
-        "<": frozenset(p[1:].split(" ")[-1] for p in patterns if p[0] == "<"),
-        ">": frozenset(p[1:].split(" ")[0] for p in patterns if p[0] == ">"),
-    }
+    found: dict[str, set[str]] = {"<": set(), ">": set()}
+    for p in patterns:
+        found[p[0]].add(p[1:].split(" ")[-1 if p[0] == "<" else 0])
+    return found
+
+
+def _likely_anchors(texts: list[list[str]], likely: Filter) -> dict[str, set[str]]:
+    """By side, the words that may be anchors of the patterns in the filter."""
+    words = set(chain.from_iterable(texts))
+    return {side: {w[2:] for w in likely.passed(2 * side + w for w in words)} for side in "<>"}
 
 
 def _numeric(word: str) -> bool:
     return word[0] != _SEED and bool(_DIGITS.search(word))
 
 
-def _runs(words: list[str], anchors: dict[str, frozenset[str]]) -> set[tuple[int, int]]:
-    """What stands next to an anchor: one word, or up to _RUN words with digits, which are one number in groups."""
-    found = set()
+def _runs(words: list[str], anchors: dict[str, set[str]]) -> Iterator[tuple[str, int, int]]:
+    """What stands next to an anchor, with its side: one word, or up to _RUN words with digits, which are one number in groups."""
     for side, near in anchors.items():
         if near.isdisjoint(words):
             continue
@@ -180,54 +215,60 @@ def _runs(words: list[str], anchors: dict[str, frozenset[str]]) -> set[tuple[int
                 if _numeric(words[first]):
                     while abs(last + step - first) < _RUN and 0 <= last + step < len(words) and _numeric(words[last + step]):
                         last += step
-                found.add((min(first, last), max(first, last) + 1))
-    return found
+                yield side, min(first, last), max(first, last) + 1
 
 
-def _seed_contexts(text: str) -> Iterator[tuple[str, int, int]]:
-    """The patterns around known identifiers, with the hashes of the pattern's words and of the identifier."""
-    if "@" in text or _DIGITS.search(text):
-        words = _words(text, known) if (known := known_spans(text)) else []
-        for i, word in enumerate(words):
-            if word[0] == _SEED:
-                for pattern in _before(words, i) + _behind(words, i + 1):
-                    yield pattern, _key(pattern[1:]), _key(word)
-
+def _patterns_of(words: list[str], side: str, i: int, j: int) -> list[str]:
+    """The patterns on one side of words i to j."""
+    return _before(words, i) if side == "<" else _behind(words, j)
 
-def _phrase_counts(pairs: frozenset[tuple[str, str]]) -> Callable[[str], Iterator[tuple[str]]]:
-    def run(text: str) -> Iterator[tuple[str]]:
-        words = _words(text, known_spans(text))
-        yield from zip(words)
-        yield from ((" ".join(p),) for p in filter(pairs.__contains__, zip(words, words[1:])))
 
-    return run
-
-
-def _edges(patterns: frozenset[str]) -> Callable[[str], Iterator[tuple[str, int, int]]]:
-    anchors = _anchors(patterns)
-
-    def run(text: str) -> Iterator[tuple[str, int, int]]:
-        words = _words(text, known_spans(text))
-        for i, j in _runs(words, anchors):
+def _seed_contexts(texts: list[str]) -> Counter[tuple[str, int, int]]:
+    """The patterns around known identifiers, with the hashes of the pattern's words and of the identifier."""
+    counted: Counter[tuple[str, int, int]] = Counter()
+    for text in texts:
+        if "@" in text or _DIGITS.search(text):
+            words = _words(text, known) if (known := known_spans(text)) else []
+            for i, word in enumerate(words):
+                if word[0] == _SEED:
+                    counted.update((pattern, _key(pattern[1:]), _key(word)) for pattern in _before(words, i) + _behind(words, i + 1))
+    return counted
+
+
+def _phrase_counts(texts: list[str], pairs: Filter) -> Counter[tuple[int]]:
+    """How often each word occurs, and each pair of words that passes the filter, by their hashes."""
+    cut = [_words(text, known_spans(text)) for text in texts]
+    words = Counter(chain.from_iterable(cut))
+    first = {w[:-1] for w in pairs.passed(w + " " for w in words)}
+    both = {" ".join(pair): n for pair, n in Counter(p for text in cut for p in zip(text, text[1:]) if p[0] in first).items()}
+    counted = Counter({(_key(word),): n for word, n in words.items()})
+    counted.update({(_key(pair),): both[pair] for pair in pairs.passed(both)})
+    return counted
+
+
+def _edges(texts: list[str], likely: Filter) -> Counter[tuple[str, int, int]]:
+    """What stands in the patterns that pass the filter: the pattern, the hash of the words, and whether they are a known identifier."""
+    cut = [_words(text, known_spans(text)) for text in texts]
+    anchors = _likely_anchors(cut, likely)
+    found: Counter[tuple[str, str]] = Counter()
+    for words in cut:
+        for side, i, j in _runs(words, anchors):
             word = " ".join(words[i:j])
-            for pattern in patterns.intersection(_before(words, i) + _behind(words, j)):
-                yield pattern, _key(word), int(word[0] == _SEED)
+            found.update((pattern, word) for pattern in _patterns_of(words, side, i, j))
+    passed = likely.passed({pattern for pattern, _ in found})
+    return Counter({(pattern, _key(word), int(word[0] == _SEED)): n for (pattern, word), n in found.items() if pattern in passed})
 
-    return run
 
-
-def _count(docs: DataFrame, make: Callable[[str], Iterator[tuple]], names: list[str], finish: Callable[[tuple], tuple] = tuple) -> DataFrame:
-    """How often each row occurs that `make` finds in the texts; `finish` is applied once to the equal ones of a slice."""
+def _count(docs: DataFrame, make: Callable[..., Counter[tuple]], names: list[str], *filters: Filter) -> DataFrame:
+    """How often each row occurs that `make` counts in the texts of a slice."""
     types = [T.StringType() if n == "pattern" else T.LongType() for n in names]
     schema = T.StructType([T.StructField(n, t) for n, t in zip([*names, "n"], [*types, T.LongType()], strict=True)])
+    shared = docs.sparkSession.sparkContext.broadcast(filters)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch, "text"):
-                counted: Counter[tuple] = Counter()
-                for text in part.column("text").to_pylist():
-                    counted.update(make(text))
-                rows = [(*finish(row), n) for row, n in counted.items()]
+                rows = [(*row, n) for row, n in make(part.column("text").to_pylist(), *shared.value).items()]
                 columns = zip(*rows, strict=True) if rows else [()] * len(schema)
                 arrow = [pa.string() if n == "pattern" else pa.int64() for n in schema.names]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, arrow, strict=True)], names=schema.names)
@@ -239,17 +280,17 @@ def learn_patterns(docs: DataFrame) -> Contexts:
     """The contexts in `docs` (text) that tell personal identifiers."""
     checkpoint_root(docs.sparkSession)
     texts = docs.select(F.col("text").cast("string")).where("text is not null")
-    around = _count(texts, _seed_contexts, ["pattern", "key", "word"]).checkpoint()
-    enough = max(SUPPORT, around.count() // MOST)
-    induced = around.groupBy("pattern", "key").agg(F.count("*").alias("support"), F.sum("n").alias("hits")).where(F.col("support") >= enough).checkpoint()
-    pairs = frozenset(tuple(words) for r in induced.select("pattern").collect() if len(words := r["pattern"][1:].split(" ")) == 2)
-    phrases = _count(texts, _phrase_counts(pairs), ["key"], lambda row: (_key(row[0]),)).withColumnRenamed("n", "everywhere").checkpoint()
-    telling = induced.join(phrases, "key").where(F.col("hits") * RARELY >= F.col("everywhere"))
-    patterns = frozenset(r["pattern"] for r in telling.select("pattern").collect())
-    if not patterns:
+    around = _count(texts, _seed_contexts, ["pattern", "key", "word"])
+    induced = around.groupBy("pattern", "key").agg(F.count("*").alias("support"), F.sum("n").alias("hits")).where(F.col("support") >= SUPPORT).checkpoint()
+    pairs = induced.select(F.expr("substring(pattern, 2)").alias("pair")).where("pair like '% %'")
+    pairs = pairs.select(F.explode(F.array("pair", F.concat(F.substring_index("pair", " ", 1), F.lit(" ")))))
+    phrases = _count(texts, _phrase_counts, ["key"], Filter(pairs)).withColumnRenamed("n", "everywhere").checkpoint()
+    telling = induced.join(phrases, "key").where(F.col("hits") * RARELY >= F.col("everywhere")).select("pattern").checkpoint()
+    if telling.isEmpty():
         return Contexts()
 
-    edges = _count(texts, _edges(patterns), ["pattern", "word", "seed"]).checkpoint()
+    likely = Filter(telling.select(F.explode(F.array("pattern", _anchor(F.col("pattern"))))))
+    edges = _count(texts, _edges, ["pattern", "word", "seed"], likely).join(telling, "pattern", "left_semi").checkpoint()
     links = edges.select("pattern", "word")
     # A number in groups is counted nowhere else; it is taken to stand in its patterns only.
     inside = edges.groupBy("word").agg(F.max("seed").alias("seed"), F.max("n").alias("inside"))
@@ -264,44 +305,85 @@ def learn_patterns(docs: DataFrame) -> Contexts:
         trust = trust.checkpoint()
         told = links.join(trust, "pattern").groupBy("word").agg(F.avg("trust").alias("trust"))
         belief = words.join(told, "word").select("word", F.greatest("seed", F.col("trust") * F.col("share")).alias("belief")).checkpoint()
-    trusted = trust.where((F.col("trust") >= TRUST) & (F.col("support") >= enough))
-    # Words that are seen more often elsewhere; the rarest are left out once there are more than MOST words.
-    often = phrases.agg(F.sum("everywhere")).first()[0] // MOST
-    ordinary = words.where((F.col("seed") == 0) & (F.col("share") < 0.5) & (F.col("everywhere") > often))
-    met = ordinary.join(links.join(trusted, "pattern", "left_semi"), "word", "left_semi").select("word")
-    return Contexts({r["pattern"]: r["trust"] for r in trusted.collect()}, frozenset(r["word"] for r in met.collect()))
+    trusted = trust.where((F.col("trust") >= TRUST) & (F.col("support") >= SUPPORT)).select("pattern", "trust")
+    # Words that are seen more often elsewhere.
+    ordinary = words.where((F.col("seed") == 0) & (F.col("share") < 0.5))
+    met = ordinary.join(links.join(trusted, "pattern", "left_semi"), "word", "left_semi")
+    named = met.select(F.concat(F.lit("="), F.col("word").cast("string")).alias("clue"), F.lit(None).cast("double").alias("trust"))
+    clues = trusted.withColumnRenamed("pattern", "clue").unionByName(named).checkpoint()
+    anchors = trusted.select(_anchor(F.col("pattern")).alias("clue"))
+    return Contexts(clues, Filter(clues.select("clue").union(anchors)))
 
 
-def _unseen(text: str, known: list[tuple[str, int, int]], contexts: Contexts) -> list[tuple[int, int]]:
-    """Places of what the contexts tell to be personal; of overlapping runs of words the first and longest counts."""
-    words = _words(text, known)
-    runs = _runs(words, contexts.anchors)
-    if not runs:
-        return []
+def _chances(words: list[str], trust: dict[str, float]) -> list[tuple[int, int]]:
+    """Runs of words without known identifiers in a strongly trusted pattern or between two trusted ones, by start, the longest first."""
 
-    def trust(patterns: list[str]) -> float:
-        return max((contexts.trust.get(p, 0.0) for p in patterns), default=0.0)
+    def most(patterns: list[str]) -> float:
+        return max((trust.get(p, 0.0) for p in patterns), default=0.0)
 
+    runs = {(i, j) for _, i, j in _runs(words, _anchors(trust))}
     # Between patterns on both sides an identifier may have several words of any kind.
-    left = {i for i, _ in runs if trust(_before(words, i)) >= TRUST}
-    right = {j for _, j in runs if trust(_behind(words, j)) >= TRUST}
+    left = {i for i, _ in runs if most(_before(words, i)) >= TRUST}
+    right = {j for _, j in runs if most(_behind(words, j)) >= TRUST}
     runs |= {(i, j) for i in left for j in range(i + 1, i + _RUN + 1) if j in right}
-    places, found, at = None, [], 0
+    found = []
     for i, j in sorted(runs, key=lambda run: (run[0], -run[1])):
-        sides = trust(_before(words, i)), trust(_behind(words, j))
-        if i < at or not (max(sides) >= STRONG or min(sides) >= TRUST) or any(w[0] == _SEED for w in words[i:j]):
-            continue
-        if contexts.ordinary.isdisjoint(map(_key, (words[i], words[j - 1]))):
+        sides = most(_before(words, i)), most(_behind(words, j))
+        if (max(sides) >= STRONG or min(sides) >= TRUST) and not any(w[0] == _SEED for w in words[i:j]):
+            found.append((i, j))
+    return found
+
+
+def _likely_clues(texts: list[str], likely: Filter) -> list[set[str]]:
+    """For each text the clues in it that pass the filter."""
+    cut = [_words(text, known_spans(text)) for text in texts]
+    anchors = _likely_anchors(cut, likely)
+    near = [{p for side, i, j in _runs(words, anchors) for p in _patterns_of(words, side, i, j)} for words in cut]
+    passed = likely.passed(set().union(*near))
+    found = []
+    for words, patterns in zip(cut, near, strict=True):
+        patterns &= passed
+        ends = {_ordinary(words[k]) for i, j in _chances(words, dict.fromkeys(patterns, 1.0)) for k in (i, j - 1)} if patterns else set()
+        found.append(patterns | likely.passed(ends))
+    return found
+
+
+def _with_clues(docs: DataFrame, contexts: Contexts, name: str) -> DataFrame:
+    """`docs` with the map column `name`: the clues that occur in the text, with their trust. It is null if there are none."""
+    if contexts.clues is None:
+        return docs.withColumn(name, F.lit(None).cast("map<string,double>"))
+    digest, shared = free_name(docs, "_digest"), docs.sparkSession.sparkContext.broadcast(contexts.likely)
+    rows = docs.withColumn(digest, F.md5(F.col("text").cast("string")))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch, "text"):
+                found = dict(zip(part.column("digest").to_pylist(), _likely_clues(part.column("text").to_pylist(), shared.value), strict=True))
+                pairs = [(digest, clue) for digest, clues in found.items() for clue in clues]
+                yield pa.RecordBatch.from_arrays([pa.array([p[k] for p in pairs], pa.string()) for k in (0, 1)], names=["digest", "clue"])
+
+    texts = rows.where("text is not null").select(F.col("text").cast("string").alias("text"), F.col(digest).alias("digest"))
+    met = texts.mapInArrow(run, "digest string, clue string").distinct().join(contexts.clues, "clue")
+    told = met.groupBy(F.col("digest").alias(digest)).agg(F.map_from_entries(F.collect_list(F.struct("clue", "trust"))).alias(name))
+    return rows.join(told, digest, "left").drop(digest)
+
+
+def _unseen(text: str, known: list[tuple[str, int, int]], clues: dict[str, float | None]) -> list[tuple[int, int]]:
+    """Places of what the clues tell to be personal; of overlapping runs of words the first and longest counts."""
+    words = _words(text, known)
+    places, found, at = None, [], 0
+    for i, j in _chances(words, {clue: trust for clue, trust in clues.items() if trust is not None}):
+        if i >= at and clues.keys().isdisjoint(map(_ordinary, (words[i], words[j - 1]))):
             places = places or _places(text, known)
             found.append((places[i][0], places[j - 1][1]))
             at = j
     return found
 
 
-def all_spans(text: str | None, contexts: Contexts) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
-    """The spans of known forms, and those that only their contexts tell."""
+def all_spans(text: str | None, clues: list[tuple[str, float | None]] | None) -> tuple[list[tuple[str, int, int]], list[tuple[str, int, int]]]:
+    """The spans of known forms, and those that only the text's clues tell."""
     known = known_spans(text)
-    return known, [(OTHER, i, j) for i, j in _unseen(text, known, contexts)] if text and contexts.trust else []
+    return known, [(OTHER, i, j) for i, j in _unseen(text, known, dict(clues))] if text and clues else []
 
 
 SPANS = T.ArrayType(T.StructType([T.StructField("kind", T.StringType()), T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
@@ -313,18 +395,18 @@ def find_identifiers(docs: DataFrame, contexts: Contexts) -> DataFrame:
     Spans are ordered by kind (email, ip, card, phone, other) and then by start. A null text has none. An input
     column named identifiers is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(contexts)
+    clues = free_name(docs, "_clues")
 
-    def make(texts: list[str | None]) -> list[list]:
-        spans = (known + more for known, more in (all_spans(t, shared.value) for t in texts))
+    def make(texts: list[str | None], clues: list) -> list[list]:
+        spans = (known + more for known, more in map(all_spans, texts, clues))
         return [[[{"kind": k, "start": i, "end": j} for k, i, j in found] for found in spans]]
 
-    return add_columns(docs, "text", T.StructType([T.StructField("identifiers", SPANS)]), make)
+    return add_columns(_with_clues(docs, contexts, clues), "text", T.StructType([T.StructField("identifiers", SPANS)]), make, beside=clues)
 
 
-def mask(text: str | None, contexts: Contexts) -> str | None:
+def mask(text: str | None, clues: list[tuple[str, float | None]] | None) -> str | None:
     """The text with each identifier replaced by its kind in angle brackets; overlapping ones are replaced together."""
-    known, more = all_spans(text, contexts)
+    known, more = all_spans(text, clues)
     parts, at = [], 0
     for start, end, kind in sorted((i, j, k) for k, i, j in known + more):
         if start >= at:
@@ -335,7 +417,6 @@ def mask(text: str | None, contexts: Contexts) -> str | None:
 
 def mask_identifiers(docs: DataFrame, contexts: Contexts) -> DataFrame:
     """`docs` with identifiers masked in the column text, which becomes the last one; other columns stay."""
-    shared = docs.sparkSession.sparkContext.broadcast(contexts)
-    added = T.StructType([T.StructField("masked_text", T.StringType())])
-    masked = add_columns(docs, "text", added, lambda texts: [[mask(t, shared.value) for t in texts]])
+    clues, added = free_name(docs, "_clues"), T.StructType([T.StructField("masked_text", T.StringType())])
+    masked = add_columns(_with_clues(docs, contexts, clues), "text", added, lambda texts, clues: [list(map(mask, texts, clues))], beside=clues)
     return masked.withColumnRenamed("masked_text", "text")
