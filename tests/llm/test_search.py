@@ -164,6 +164,31 @@ def test_unseen_secrets_are_found_and_long_words_left(spark):
     assert none.net is None and credentials.find_secrets(spark.createDataFrame([], DOCS), none).count() == 0
 
 
+def test_every_labelled_finding_is_learnt_from(spark, monkeypatch):
+    """Groups of findings beyond those that the network starts from change it, and all that are kept aside are scored."""
+    monkeypatch.setattr(credentials, "START", 128)
+    monkeypatch.setattr(credentials, "GROUP", 256)
+    learnt, scored, fit, count = [], [], credentials._fit_to_all, credentials._score_counts
+
+    def fit_to_all(findings, n, start):
+        net = fit(findings, n, start)
+        learnt.append((n, findings.count(), any((a != b).any() for a, b in zip(net.parameters(), start.parameters(), strict=True))))
+        return net
+
+    def score_counts(findings, net):
+        scored.append(count(findings, net))
+        return scored[-1]
+
+    monkeypatch.setattr(credentials, "_fit_to_all", fit_to_all)
+    monkeypatch.setattr(credentials, "_score_counts", score_counts)
+    rows = [(k, f'{prose(3)} token = "{random_key(30)}" {prose(2)} internationalisation{k} {prose(4)}') for k in range(600)]
+    findings = credentials.label_findings(spark.createDataFrame(rows, DOCS))
+    assert credentials.fit_secrets(findings).net is not None
+    (n, held, changed), (_, _, counts) = learnt[0], scored[0]
+    assert n == held and changed
+    assert n + counts.sum() == findings.distinct().count() >= 1200
+
+
 def test_toxic_phrases_of_ordinary_words_are_caught(spark):
     phrases = ["garden letter paper stone", "winter market silver", "candle river forest"]
 

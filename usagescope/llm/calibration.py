@@ -5,8 +5,8 @@ from __future__ import annotations
 import numpy as np
 
 
-def logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
-    """Slopes and offset of a logistic curve over the columns of `x`, by Newton's method.
+def logistic_curve(x: np.ndarray, y: np.ndarray, n: np.ndarray | int = 1) -> tuple[np.ndarray, float]:
+    """Slopes and offset of a logistic curve over the columns of `x`, by Newton's method. Each row counts `n` times.
 
     A light pull draws the slopes towards 0, and a column whose slope would be negative gets 0. Without both
     classes in `y` the curve is flat, and as good as 1 if there are only ones, else 0.
@@ -20,7 +20,7 @@ def logistic_curve(x: np.ndarray, y: np.ndarray) -> tuple[np.ndarray, float]:
         pull = np.append(np.full(used.sum(), 0.02), 1e-6)
         for _ in range(50):
             p = 1 / (1 + np.exp(-np.clip(design @ w, -30, 30)))
-            step = np.linalg.solve((design.T * (p * (1 - p))) @ design + np.diag(pull), design.T @ (y - p) - pull * w)
+            step = np.linalg.solve((design.T * (n * p * (1 - p))) @ design + np.diag(pull), design.T @ (n * (y - p)) - pull * w)
             w += np.clip(step, -5, 5)
             if np.abs(step).max() < 1e-6:
                 break

@@ -4,8 +4,9 @@ Assigned passwords and tokens, access keys and long hexadecimal strings have for
 long word is a candidate. A small network reads it with the characters around it and tells how much it looks
 like a secret. The network learns from labelled findings, by default those that the known forms make in the
 texts themselves. Half of what it learns from hides the surroundings, so that neither a telling name nor a
-telling value is needed. A logistic curve, fitted on findings kept aside, turns scores into probabilities, and
-the threshold is one that finds a stated share of the secrets kept aside.
+telling value is needed. It starts from a part of the findings that has as many of both classes as there are, and
+is then fitted to all of them, group by group. A logistic curve, fitted on all findings kept aside, turns scores into
+probabilities, and the threshold is one that finds a stated share of the secrets kept aside.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ from pyspark.sql import types as T
 
 from usagescope.llm.batches import add_columns, text_slices
 from usagescope.llm.calibration import logistic_curve
+from usagescope.sources.storage import checkpoint_root
 
 KINDS = ("assign", "access", "hex")
 OTHER = "other"
@@ -33,9 +35,13 @@ _HEX = re.compile(r"[0-9a-f]{16,}+")
 _SHORTEST = 12
 _CANDIDATE = re.compile(r"""[^\s"'`<>(){}\[\],;|=:]{12,}+={0,2}""")
 
-#: Labelled findings of each class that the network learns from, at most.
-SAMPLE = 8_192
+#: Labelled findings of each class that the network starts from, at most, before it learns from all.
+START = 8_192
 _BUCKETS = 64
+#: About so many findings are learnt from one after another; the networks of all such groups are averaged.
+GROUP = 1 << 14
+#: One in so many findings is kept aside.
+_ASIDE = 4
 #: Share of the known secrets kept aside that the threshold must find, and of ordinary words that may pass as well.
 RECALL = 0.98
 FALSE_ALARMS = 0.001
@@ -133,10 +139,12 @@ class CharacterNet:
         return [embed, filters, back.sum(axis=(0, 1)), np.einsum("n,nrf->rf", wrong, active), wrong.sum(keepdims=True)]
 
 
-def train(codes: np.ndarray, labels: np.ndarray, epochs: int = 6, batch: int = 128, rate: float = 0.01) -> CharacterNet:
-    """A network fitted by Adam; every second window is learnt with its surroundings hidden."""
+def train(
+    codes: np.ndarray, labels: np.ndarray, start: CharacterNet | None = None, epochs: int = 6, batch: int = 128, rate: float = 0.01
+) -> CharacterNet:
+    """A network fitted by Adam, from a random one or a copy of `start`; every second window is learnt with its surroundings hidden."""
     rng = np.random.default_rng(0)
-    net = CharacterNet.new(rng)
+    net = CharacterNet(*(p.copy() for p in start.parameters())) if start else CharacterNet.new(rng)
     first, second, step = *([np.zeros_like(p) for p in net.parameters()] for _ in range(2)), 0
     for _ in range(epochs):
         for at in np.array_split(rng.permutation(len(codes)), max(1, len(codes) // batch)):
@@ -166,51 +174,88 @@ class SecretModel:
 def label_findings(docs: DataFrame) -> DataFrame:
     """Labelled findings in `docs` (text): `seen` is a candidate with its surroundings, `secret` tells its class.
 
-    A candidate is a secret if it has a known form, and else counts as an ordinary word. Of each partition come the
-    SAMPLE findings of each class with the smallest hashes, so that a sample of the whole can be drawn from them.
+    A candidate is a secret if it has a known form, and else counts as an ordinary word.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: list[dict[int, str]] = [{}, {}]
         for batch in batches:
             for part in text_slices(batch, "text"):
-                for text in part.column("text").to_pylist():
-                    for start, end, secret in _labelled(text or ""):
-                        for seen in windows(text, start, end):
-                            kept[secret][xxhash.xxh64_intdigest(seen.encode()) >> 1] = seen
-                    for k in (0, 1):
-                        if len(kept[k]) > 4 * SAMPLE:
-                            kept[k] = dict(sorted(kept[k].items())[:SAMPLE])
-        for k in (0, 1):
-            rows = sorted(kept[k].items())[:SAMPLE]
-            columns = [pa.array([h for h, _ in rows], pa.int64()), pa.array([s for _, s in rows], pa.string()), pa.array([k] * len(rows), pa.int32())]
-            yield pa.RecordBatch.from_arrays(columns, names=["hash", "seen", "secret"])
+                found = {
+                    (seen, int(secret))
+                    for text in part.column("text").to_pylist()
+                    for start, end, secret in _labelled(text or "")
+                    for seen in windows(text, start, end)
+                }
+                hashes = [xxhash.xxh64_intdigest(seen.encode()) >> 1 for seen, _ in found]
+                columns = [pa.array(hashes, pa.int64()), pa.array([s for s, _ in found], pa.string()), pa.array([k for _, k in found], pa.int32())]
+                yield pa.RecordBatch.from_arrays(columns, names=["hash", "seen", "secret"])
 
     return docs.select(F.col("text").cast("string").alias("text")).mapInArrow(run, "hash long, seen string, secret int")
 
 
+def _first_net(learnt: DataFrame) -> CharacterNet:
+    """A network fitted to the START findings of each class with the smallest hashes in their buckets."""
+    bucket = F.pmod(F.expr(f"hash div {_ASIDE}"), F.lit(_BUCKETS))
+    rank = F.row_number().over(Window.partitionBy("secret", bucket).orderBy("hash", "seen"))
+    drawn = learnt.withColumn("rank", rank).where(F.col("rank") <= START // _BUCKETS).select("hash", "seen", "secret").toArrow()
+    drawn = drawn.sort_by([("hash", "ascending"), ("seen", "ascending"), ("secret", "ascending")])
+    return train(_codes(drawn["seen"].to_pylist()), drawn["secret"].to_numpy())
+
+
+def _fit_to_all(learnt: DataFrame, n: int, start: CharacterNet) -> CharacterNet:
+    """The mean of the networks that groups of findings make of `start`, which together hold all `n` findings."""
+
+    def learn(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("hash", "ascending"), ("seen", "ascending"), ("secret", "ascending")])
+        net = train(_codes(group["seen"].to_pylist()), group["secret"].to_numpy(), start, epochs=1, rate=0.001)
+        return pa.table({"n": pa.array([len(group)], pa.int64()), "net": pa.array([np.concatenate([p.ravel() for p in net.parameters()])], pa.list_(pa.float64()))})
+
+    group = F.pmod(F.expr(f"hash div {_ASIDE}"), F.lit(1 + n // GROUP))
+    nets = learnt.groupBy(group).applyInArrow(learn, "n long, net array<double>")
+    # Rounded, because the order in which Spark adds up is not fixed.
+    mean = F.round(F.sum(F.col("n") * F.col("value")) / F.sum("n"), 9).alias("mean")
+    values = nets.select("n", F.posexplode("net").alias("place", "value")).groupBy("place").agg(mean).toArrow().sort_by("place")["mean"].to_numpy()
+    shapes = [p.shape for p in start.parameters()]
+    parts = np.split(values, np.cumsum([p.size for p in start.parameters()])[:-1])
+    return CharacterNet(*(part.reshape(shape).astype(np.float32) for part, shape in zip(parts, shapes, strict=True)))
+
+
+def _score_counts(aside: DataFrame, net: CharacterNet) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Scores in hundredths, classes, and how many of the findings have both, by score."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = np.rint(net.scores(_codes(batch.column("seen").to_pylist())) * 100).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(scores), batch.column("secret")], names=["score", "secret"])
+
+    counted = aside.select("seen", "secret").mapInArrow(run, "score long, secret int").groupBy("score", "secret").agg(F.count("*").alias("n"))
+    counted = counted.toArrow().sort_by([("score", "ascending"), ("secret", "ascending")])
+    return counted["score"].to_numpy() / 100, counted["secret"].to_numpy(), counted["n"].to_numpy()
+
+
+def _quantile(values: np.ndarray, counts: np.ndarray, share: float) -> float:
+    """The smallest of the rising `values` that so large a share of all does not exceed."""
+    total = np.cumsum(counts)
+    return float(values[min(np.searchsorted(total, share * total[-1]), len(values) - 1)])
+
+
 def fit_secrets(findings: DataFrame) -> SecretModel:
-    """Learn from `findings` (hash, seen, secret), SAMPLE of each class at most; copies count once.
+    """Learn from all `findings` (hash, seen, secret); copies count once.
 
     A quarter of them is kept aside for the curve and the threshold.
     """
-    bucket = F.pmod("hash", F.lit(_BUCKETS))
-    rank = F.row_number().over(Window.partitionBy("secret", bucket).orderBy("hash", "seen"))
-    drawn = findings.distinct().withColumn("rank", rank).where(F.col("rank") <= SAMPLE // _BUCKETS).select("hash", "seen", "secret").toArrow()
-    drawn = drawn.sort_by([("hash", "ascending"), ("seen", "ascending"), ("secret", "ascending")])
-    labels = drawn["secret"].to_numpy()
-    if min(np.bincount(labels, minlength=2)) < 8:
+    checkpoint_root(findings.sparkSession)
+    findings = findings.select("hash", "seen", "secret").distinct().checkpoint()
+    is_aside = F.col("hash") % _ASIDE == 0
+    counts = {(r["aside"], r["secret"]): r["count"] for r in findings.groupBy(is_aside.alias("aside"), "secret").count().collect()}
+    if len(counts) < 4 or min(counts[True, k] + counts[False, k] for k in (0, 1)) < 8:
         return SecretModel()
-    codes = _codes(drawn["seen"].to_pylist())
-    aside = np.zeros(len(labels), bool)
-    for k in (0, 1):
-        aside[np.flatnonzero(labels == k)[::4]] = True
-    net = CharacterNet(*(p.astype(np.float32) for p in train(codes[~aside], labels[~aside]).parameters()))
-    scores, labels = net.scores(codes[aside]).astype(float), labels[aside]
-    (slope,), offset = logistic_curve(scores[:, None], labels.astype(float))
-    secrets, others = (slope * scores[labels == k] + offset for k in (1, 0))
+    learnt = findings.where(~is_aside)
+    net = _fit_to_all(learnt, counts[False, 0] + counts[False, 1], _first_net(learnt))
+    scores, labels, n = _score_counts(findings.where(is_aside), net)
+    (slope,), offset = logistic_curve(scores[:, None], labels.astype(float), n)
     # Any lower threshold finds more of the secrets; between both bounds the middle is the safest.
-    highest, lowest = np.quantile(secrets, 1 - RECALL), np.quantile(others, 1 - FALSE_ALARMS)
+    highest, lowest = (slope * _quantile(scores[labels == k], n[labels == k], share) + offset for k, share in ((1, 1 - RECALL), (0, 1 - FALSE_ALARMS)))
     threshold = min(highest, (highest + lowest) / 2)
     if lowest > highest:
         threshold = highest
