@@ -1,6 +1,7 @@
 """The corpus pipeline from documents to training sequences."""
 
 import corpus_pipeline
+from usagescope.llm import identifiers
 
 
 def test_stages_keep_clean_documents_and_their_columns(spark, odd):
@@ -31,3 +32,13 @@ def test_one_copy_stays_with_all_its_columns(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, _id string")
     kept = corpus_pipeline.keep_one_copy(spark, docs, "")
     assert {tuple(r) for r in kept.collect()} == {rows[1], rows[2]}
+
+
+def test_masking_keeps_its_rule_with_very_many_patterns(spark, monkeypatch):
+    """A filter that passes everything stands for very many patterns. The texts and ids are made up for the test."""
+    rows = [(k, f"please write to name{k}@mail.example.com for details") for k in range(20)]
+    rows += [(99, "please write to QX-Zebra for details")]
+    docs = spark.createDataFrame([(k, text, len(text)) for k, text in rows], "doc_id long, text string, n_chars long")
+    monkeypatch.setattr(identifiers, "FILTER_BITS", 64)
+    masked = {r.doc_id: r.text for r in corpus_pipeline.mask_personal_data(spark, docs, "").collect()}
+    assert masked == {k: "please write to <email> for details" for k in range(20)} | {99: "please write to <other> for details"}
