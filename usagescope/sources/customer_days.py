@@ -3,9 +3,10 @@
 A batch's events are stored under `<root>/events/batch=<id>/month=<m>`. The months that it touches are then
 computed anew from all of their events and stored under `<root>/days/batch=<id>/month=<m>`; readers take each
 month from the newest batch that has it. A merge therefore costs the size of the months that it touches. No
-file is changed once its batch is complete, so readers never meet a missing or half-written month, and a batch
-that failed or is sent again writes the same content. Batch ids must rise, and a failed batch must be repeated
-before the next one. Superseded months may be deleted when nobody reads them.
+file is changed once its batch is complete, so readers never meet a missing or half-written month. A checksum of
+its events, stored last under `<root>/merged/batch=<id>`, tells a batch that is sent again: it changes nothing.
+A batch that failed writes the same content when it is repeated, which must be done before the next one. Batch ids
+must rise. Superseded months may be deleted when nobody reads them.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ DAYS = (
     "customer_id long, day date, logins long, minutes long, transactions long, amount decimal(28,2), "
     "feature_uses long, features long, batch long, month int"
 )
+CHECKSUM = "events long, hashes decimal(30,0)"
 
 
 def _events(logins: DataFrame, transactions: DataFrame, uses: DataFrame) -> DataFrame:
@@ -45,16 +47,19 @@ def _events(logins: DataFrame, transactions: DataFrame, uses: DataFrame) -> Data
 def _days(events: DataFrame) -> DataFrame:
     """Activity per customer and day, each event once.
 
-    Features are first reduced to one row per name, which Spark does before it shuffles, so that an account
-    with very many uses in a day gathers only its distinct names.
+    Copies of an event share its customer and day, so one shuffle by these serves all steps. Features are first
+    reduced to one row per name, so that an account with very many uses in a day gathers only its distinct names.
     """
 
     def number(kind: str):
         return F.count_if(F.col("kind") == kind)
 
     return (
-        events.dropDuplicates(["kind", "id"])
-        .groupBy("month", "customer_id", "day", "feature")
+        events.select("kind", "id", "customer_id", "day", "minutes", "amount", "feature")
+        .repartition("customer_id", "day")
+        .groupBy("customer_id", "day", "feature", "kind", "id")
+        .agg(F.first("minutes").alias("minutes"), F.first("amount").alias("amount"))
+        .groupBy("customer_id", "day", "feature")
         .agg(
             number("login").alias("logins"),
             F.sum("minutes").alias("minutes"),
@@ -62,7 +67,7 @@ def _days(events: DataFrame) -> DataFrame:
             F.sum("amount").alias("amount"),
             number("use").alias("feature_uses"),
         )
-        .groupBy("month", "customer_id", "day")
+        .groupBy("customer_id", "day")
         .agg(
             F.sum("logins").alias("logins"),
             F.sum("minutes").alias("minutes"),
@@ -71,24 +76,35 @@ def _days(events: DataFrame) -> DataFrame:
             F.sum("feature_uses").alias("feature_uses"),
             F.count("feature").alias("features"),
         )
+        .withColumn("month", months_index("day"))
     )
 
 
+def _checksum(events: DataFrame) -> DataFrame:
+    """Number of events and the sum of their hashes, whatever their order."""
+    return events.agg(F.count("*").alias("events"), F.sum(F.xxhash64(*events.columns).cast("decimal(20,0)")).alias("hashes"))
+
+
 def merge_customer_days(root: str, batch_id: int, logins: DataFrame, transactions: DataFrame, uses: DataFrame) -> None:
     """Merge one batch of typed events into the table under `root`; events that it already holds change nothing."""
     spark = logins.sparkSession
-    batch = _events(logins, transactions, uses).withColumn("month", months_index("day"))
-    path = f"{root}/events/batch={batch_id}"
-    batch.repartition("month", F.pmod(F.xxhash64("id"), F.lit(64))).write.mode("overwrite").partitionBy("month").parquet(path)
+    batch = _events(logins, transactions, uses)
+    checksum = spark.createDataFrame(_checksum(batch).collect(), CHECKSUM)
+    if batch_id in complete_batches(spark, f"{root}/merged"):
+        merged = spark.read.schema(CHECKSUM).parquet(f"{root}/merged/batch={batch_id}")
+        if merged.collect() == checksum.collect():
+            return
+    batch.withColumn("month", months_index("day")).write.mode("overwrite").partitionBy("month").parquet(f"{root}/events/batch={batch_id}")
     stored = read_batches(spark, f"{root}/events", complete_batches(spark, f"{root}/events"), EVENTS)
     # A list of months is as short as the history is long, so it prunes the folders that are read.
     touched = [r["month"] for r in stored.where(F.col("batch") == batch_id).select("month").distinct().collect()]
     days = _days(stored.where(F.col("month").isin(touched)))
     days.write.mode("overwrite").partitionBy("month").parquet(f"{root}/days/batch={batch_id}")
+    checksum.coalesce(1).write.mode("overwrite").parquet(f"{root}/merged/batch={batch_id}")
 
 
 def read_customer_days(spark: SparkSession, root: str) -> DataFrame:
     """The current table: customer_id, day, logins, minutes, transactions, amount, feature_uses and features."""
     days = read_batches(spark, f"{root}/days", complete_batches(spark, f"{root}/days"), DAYS)
     newest = days.groupBy("month").agg(F.max("batch").alias("batch"))
-    return days.join(newest, ["month", "batch"]).drop("month", "batch")
+    return days.join(F.broadcast(newest), ["month", "batch"]).drop("month", "batch")
