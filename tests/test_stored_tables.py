@@ -2,7 +2,9 @@
 
 import datetime as dt
 from decimal import Decimal
+from itertools import groupby
 
+import pyarrow.parquet as pq
 import pytest
 
 from usagescope.operators.retention import retention_test_readout
@@ -76,6 +78,24 @@ def test_extract_holds_rare_profiles_back(spark, bank, tmp_path):
         assert "customer_id" not in rows.columns and {r["customer_key"] for r in rows.collect()} <= keys
 
 
+def test_extract_keeps_the_events_of_a_customer_together(spark, tmp_path):
+    source, target = str(tmp_path / "raw"), str(tmp_path / "extract")
+    rows = spark.range(2000)
+    tables = {
+        "customers": spark.range(20).selectExpr("id as customer_id", "34 as age", "'F' as gender", "'KZN' as province", "'Gold' as account_type", "'2026-01-01' as signup_date"),
+        "login_activity": rows.selectExpr("id as login_id", "id % 20 as customer_id", "'2026-03-05' as login_date", "5 as session_minutes"),
+        "transactions": rows.selectExpr("id as transaction_id", "id % 20 as customer_id", "'2026-03-05' as transaction_date", "1.5D as amount"),
+        "feature_usage": rows.union(rows).selectExpr("id as usage_id", "id % 20 as customer_id", "'Pay Bills' as feature_name", "'2026-03-05' as usage_date"),
+    }
+    for name, table in tables.items():
+        table.write.parquet(f"{source}/{name}.parquet")
+    pseudonymised_extract(spark, source, target)
+    for name in ("login_activity", "transactions", "feature_usage"):
+        files = [pq.read_table(f)["customer_key"].to_pylist() for f in (tmp_path / "extract" / f"{name}.parquet").glob("*.parquet")]
+        assert sum(map(len, files)) == 2000
+        assert all(len([*groupby(keys)]) == len({*keys}) for keys in files)
+
+
 def test_customer_days_do_not_depend_on_batches(spark, tmp_path):
     logins = [(1, 1, MAY, 5), (2, 1, MAY, None), (3, 1, JUNE, None), (4, None, MAY, 3), (5, 1, None, 3)]
     paid = [(1, 1, JUNE, Decimal("2.50")), (2, 2, MAY, None)]
@@ -100,6 +120,22 @@ def test_customer_days_do_not_depend_on_batches(spark, tmp_path):
     assert _rows(read_customer_days(spark, root)) == sorted(want, key=repr)
 
 
+def test_customer_days_leave_a_batch_sent_again_as_it_is(spark, tmp_path):
+    root, none = str(tmp_path / "days"), (spark.createDataFrame([], TRANSACTIONS), spark.createDataFrame([], USES))
+
+    def files():
+        return sorted(map(str, (tmp_path / "days").rglob("*.parquet")))
+
+    first = [(1, 1, MAY, 5), (2, 1, MAY, 6)]
+    merge_customer_days(root, 1, spark.createDataFrame(first, LOGINS), *none)
+    stored = files()
+    merge_customer_days(root, 1, spark.createDataFrame(first[::-1], LOGINS), *none)
+    assert files() == stored
+    # One event more makes it another batch, which takes the place of the first.
+    merge_customer_days(root, 1, spark.createDataFrame([*first, (3, 1, MAY, 7)], LOGINS), *none)
+    assert _rows(read_customer_days(spark, root)) == [(1, MAY, 3, 18, 0, None, 0, 0)]
+
+
 def test_rollup_ignores_batches_sent_again(spark, tmp_path):
     first = spark.createDataFrame([(1, 1, MAY, 5), (2, 2, MAY, 1)], LOGINS)
     second = spark.createDataFrame([(2, 2, MAY, 1), (3, 1, JUNE, None)], LOGINS)

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from usagescope.sources.conform import unique_logins, unique_uses
-from usagescope.sources.tables import read_bank_tables, table_path
+from usagescope.sources.tables import TABLE_KEYS, read_bank_tables, table_path
 
 #: What outsiders learn about a customer; a combination that few share could give the person away.
 PROFILE = ["age_band", "gender", "province", "account_type"]
@@ -26,6 +25,15 @@ def common_customers(customers: DataFrame, k: int) -> DataFrame:
     return profiles.alias("c").join(rare, same, "left_anti")
 
 
+def _by_customer(events: DataFrame, key: str) -> DataFrame:
+    """Each event once, in the order of customers and then of `key`.
+
+    Copies of an event share its customer, so they meet in one range, while the events of a very busy account fill
+    several. Long customer keys take little room in files where equal ones follow each other.
+    """
+    return events.repartitionByRange("customer_id", key).dropDuplicates(["customer_id", key]).sortWithinPartitions("customer_id", key)
+
+
 def pseudonymised_extract(spark: SparkSession, source_root: str, target_root: str, salt: str = "extract", k: int = 5) -> DataFrame:
     """Write the extract's four tables under the new folder `target_root` and return its customers.
 
@@ -34,15 +42,11 @@ def pseudonymised_extract(spark: SparkSession, source_root: str, target_root: st
     """
     tables = read_bank_tables(spark, source_root)
     kept = common_customers(tables.customers, k)
-    events = {
-        "login_activity": unique_logins(tables.logins),
-        "transactions": tables.transactions,
-        "feature_usage": unique_uses(tables.uses),
-    }
+    events = {"login_activity": tables.logins, "transactions": tables.transactions, "feature_usage": tables.uses}
     for name, rows in events.items():
         known = rows.join(kept.select("customer_id"), "customer_id", "left_semi").select(rows.columns)
-        keyed = known.withColumn("customer_id", customer_key(salt)).withColumnRenamed("customer_id", "customer_key")
-        keyed.write.parquet(table_path(target_root, name))
+        keyed = _by_customer(known, TABLE_KEYS[name]).withColumn("customer_id", customer_key(salt))
+        keyed.withColumnRenamed("customer_id", "customer_key").write.parquet(table_path(target_root, name))
     path = table_path(target_root, "customers")
     kept.select(customer_key(salt).alias("customer_key"), *PROFILE).write.parquet(path)
     return spark.read.parquet(path)
