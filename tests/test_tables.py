@@ -1,4 +1,4 @@
-"""Reading a table fits the session's shuffles to its size."""
+"""Reading a table fits the session's reads and shuffles to its size."""
 
 from usagescope.sources import tables
 
@@ -17,3 +17,14 @@ def test_a_larger_table_gets_more_shuffle_partitions(spark, sf0001, monkeypatch)
     monkeypatch.setattr(tables, "TABLE_SHARE", 1 << 30)
     tables.read_table(session, sf0001, "customers")
     assert int(session.conf.get(number)) == most
+
+
+def test_a_task_reads_a_bounded_share_of_a_table(spark, sf0001):
+    share = "spark.sql.files.maxPartitionBytes"
+    session = spark.newSession()
+    session.conf.unset(share)
+    tables.read_table(session, sf0001, "login_activity")
+    assert int(session.conf.get(share)) == tables.READ_SHARE
+    session.conf.set(share, "1000")
+    tables.read_table(session, sf0001, "login_activity")
+    assert session.conf.get(share) == "1000"
