@@ -72,3 +72,13 @@ def test_scans_read_only_needed_columns(spark, sf001):
     plan = queries.monthly_active_users(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scans = [l for l in plan.splitlines() if "FileScan parquet" in l]
     assert scans and all("session_minutes" not in s and "login_id" not in s for s in scans)
+
+
+@pytest.mark.parametrize(
+    "name",
+    ["primary_key_violations"],
+)
+def test_tasks_that_read_a_table_do_not_gather_its_ids(spark, sf001, name):
+    nodes = _nodes(getattr(queries, name)(spark, sf001)._jdf.queryExecution().sparkPlan())
+    shuffles = [n for n in nodes if n.nodeName() == "Exchange"]
+    assert shuffles and not any("Aggregate" in below.nodeName() for n in shuffles for below in _nodes(n))

@@ -31,13 +31,19 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def primary_key_violations(tables: dict[str, DataFrame], keys: dict[str, str] | None = None) -> DataFrame:
-    """Key values carried by two or more rows, and a null-key row per table that has null keys."""
+    """Key values carried by two or more rows, and a null-key row per table that has null keys.
+
+    Few keys repeat, so they are shuffled before they are counted: otherwise each task would also hold all that it reads.
+    Null keys, of which there may be many, are counted where they are read.
+    """
     keys = keys or TABLE_KEYS
     frames = []
     for name, df in tables.items():
-        key = keys[name]
-        counted = df.groupBy(F.col(key).alias("key_value")).agg(F.count(F.lit(1)).alias("rows"))
-        bad = counted.where(F.col("key_value").isNull() | (F.col("rows") > 1))
+        found = df.select(F.col(keys[name]).alias("key_value"))
+        filled = found.where(F.col("key_value").isNotNull()).repartition("key_value")
+        repeated = filled.groupBy("key_value").agg(F.count(F.lit(1)).alias("rows")).where(F.col("rows") > 1)
+        missing = found.where(F.col("key_value").isNull()).groupBy("key_value").agg(F.count(F.lit(1)).alias("rows"))
+        bad = repeated.unionByName(missing)
         frames.append(bad.select(F.lit(name).alias("table"), F.col("key_value").cast("bigint"), "rows"))
     return _union(frames)
 
