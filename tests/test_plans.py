@@ -76,7 +76,7 @@ def test_scans_read_only_needed_columns(spark, sf001):
 
 @pytest.mark.parametrize(
     "name",
-    ["primary_key_violations", "approx_session_quantiles", "province_engagement_trend", "customer_change_points"],
+    ["primary_key_violations", "approx_session_quantiles", "province_engagement_trend", "customer_change_points", "usage_before_signup"],
 )
 def test_tasks_that_read_a_table_do_not_gather_its_ids(spark, sf001, name):
     nodes = _nodes(getattr(queries, name)(spark, sf001)._jdf.queryExecution().sparkPlan())
