@@ -1,5 +1,7 @@
 """Reading a table fits the session's reads and shuffles to its size."""
 
+from pyspark.sql import functions as F
+
 from usagescope.sources import tables
 
 
@@ -28,3 +30,12 @@ def test_a_task_reads_a_bounded_share_of_a_table(spark, sf0001):
     session.conf.set(share, "1000")
     tables.read_table(session, sf0001, "login_activity")
     assert session.conf.get(share) == "1000"
+
+
+def test_a_task_gets_a_bounded_share_of_a_shuffle(spark, sf0001):
+    session = spark.newSession()
+    session.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    tables.read_table(session, sf0001, "login_activity")
+    rows = session.range(3_000_000).repartition("id").select(F.spark_partition_id().alias("task"))
+    assert rows.groupBy("task").count().agg(F.max("count")).first()[0] < 1_500_000
