@@ -82,3 +82,11 @@ def test_tasks_that_read_a_table_do_not_gather_its_ids(spark, sf001, name):
     nodes = _nodes(getattr(queries, name)(spark, sf001)._jdf.queryExecution().sparkPlan())
     shuffles = [n for n in nodes if n.nodeName() == "Exchange"]
     assert shuffles and not any("Aggregate" in below.nodeName() for n in shuffles for below in _nodes(n))
+
+
+@pytest.mark.parametrize("name", ["login_streaks", "login_gaps", "reactivated_customers"])
+def test_tasks_that_read_logins_do_not_gather_login_days(spark, sf001, name):
+    nodes = _nodes(getattr(queries, name)(spark, sf001)._jdf.queryExecution().sparkPlan())
+    shuffled = [_nodes(n) for n in nodes if n.nodeName() == "Exchange"]
+    first = [below for below in shuffled if sum(n.nodeName() == "Exchange" for n in below) == 1]
+    assert first and not any("Aggregate" in n.nodeName() for below in first for n in below)

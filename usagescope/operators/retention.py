@@ -269,11 +269,13 @@ def signup_cohort_retention(customers: DataFrame, logins: DataFrame) -> DataFram
 
 
 def _login_days(logins: DataFrame) -> DataFrame:
-    # One row per customer and calendar day, de-duplicated map-side: the per-customer windows below
-    # then hold at most one row per day of the calendar, however many logins a busy account makes.
+    # One row per customer and calendar day: the per-customer windows below then hold at most one row
+    # per day of the calendar, however many logins a busy account makes. Few days repeat, so they are
+    # shuffled before copies are dropped: otherwise each task would also hold all that it reads.
     return (
         logins.where(F.col("customer_id").isNotNull() & F.col("login_date").isNotNull())
         .select("customer_id", F.col("login_date").alias("day"))
+        .repartition("customer_id", "day")
         .distinct()
     )
 
