@@ -136,6 +136,25 @@ def test_customer_days_leave_a_batch_sent_again_as_it_is(spark, tmp_path):
     assert _rows(read_customer_days(spark, root)) == [(1, MAY, 3, 18, 0, None, 0, 0)]
 
 
+def test_customer_days_read_a_new_batch_once(spark, tmp_path):
+    root, none = str(tmp_path / "days"), (spark.createDataFrame([], TRANSACTIONS), spark.createDataFrame([], USES))
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(rows.num_rows)
+            yield rows
+
+    logins = spark.createDataFrame([(1, 1, MAY, 5), (2, None, MAY, 5), (3, 1, None, 5), (4, 1, JUNE, None)], LOGINS)
+    merge_customer_days(root, 1, logins.mapInArrow(counted, LOGINS), *none)
+    assert read.value == 4
+    # Only the newest files of a month are read.
+    merge_customer_days(root, 2, logins.where("login_id = 4"), *none)
+    days = read_customer_days(spark, root)
+    assert sorted("/".join(f.split("/")[-3:-1]) for f in days.inputFiles()) == ["batch=1/month=24317", "batch=2/month=24318"]
+    assert _rows(days) == [(1, MAY, 1, 5, 0, None, 0, 0), (1, JUNE, 1, None, 0, None, 0, 0)]
+
+
 def test_rollup_ignores_batches_sent_again(spark, tmp_path):
     first = spark.createDataFrame([(1, 1, MAY, 5), (2, 2, MAY, 1)], LOGINS)
     second = spark.createDataFrame([(2, 2, MAY, 1), (3, 1, JUNE, None)], LOGINS)

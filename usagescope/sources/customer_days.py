@@ -13,11 +13,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from usagescope.functions import months_index
 from usagescope.sources.incremental import complete_batches, read_batches
+from usagescope.sources.storage import hadoop_path
 
 EVENTS = "kind string, id long, customer_id long, day date, minutes int, amount decimal(18,2), feature string, batch long, month int"
 DAYS = (
@@ -80,31 +81,46 @@ def _days(events: DataFrame) -> DataFrame:
     )
 
 
-def _checksum(events: DataFrame) -> DataFrame:
+def _months(spark: SparkSession, folder: str, batch_id: int) -> list[int]:
+    """Months that a batch stored under `folder` has rows of, told by the names of its folders."""
+    fs, found = hadoop_path(spark, f"{folder}/batch={batch_id}")
+    names = [status.getPath().getName() for status in fs.listStatus(found)]
+    return sorted(int(n.removeprefix("month=")) for n in names if n.startswith("month="))
+
+
+def _checksum(events: DataFrame) -> list[Column]:
     """Number of events and the sum of their hashes, whatever their order."""
-    return events.agg(F.count("*").alias("events"), F.sum(F.xxhash64(*events.columns).cast("decimal(20,0)")).alias("hashes"))
+    return [F.count(F.lit(1)).alias("events"), F.sum(F.xxhash64(*events.columns).cast("decimal(20,0)")).alias("hashes")]
 
 
 def merge_customer_days(root: str, batch_id: int, logins: DataFrame, transactions: DataFrame, uses: DataFrame) -> None:
     """Merge one batch of typed events into the table under `root`; events that it already holds change nothing."""
     spark = logins.sparkSession
     batch = _events(logins, transactions, uses)
-    checksum = spark.createDataFrame(_checksum(batch).collect(), CHECKSUM)
     if batch_id in complete_batches(spark, f"{root}/merged"):
         merged = spark.read.schema(CHECKSUM).parquet(f"{root}/merged/batch={batch_id}")
-        if merged.collect() == checksum.collect():
+        if merged.collect() == batch.agg(*_checksum(batch)).collect():
             return
-    batch.withColumn("month", months_index("day")).write.mode("overwrite").partitionBy("month").parquet(f"{root}/events/batch={batch_id}")
+    # The checksum is taken while the events are stored, so that a new batch is read once. No shuffle comes after it,
+    # so a task that is run again counts once.
+    checksum = Observation()
+    observed = batch.observe(checksum, *_checksum(batch))
+    observed.withColumn("month", months_index("day")).write.mode("overwrite").partitionBy("month").parquet(f"{root}/events/batch={batch_id}")
     stored = read_batches(spark, f"{root}/events", complete_batches(spark, f"{root}/events"), EVENTS)
     # A list of months is as short as the history is long, so it prunes the folders that are read.
-    touched = [r["month"] for r in stored.where(F.col("batch") == batch_id).select("month").distinct().collect()]
-    days = _days(stored.where(F.col("month").isin(touched)))
+    days = _days(stored.where(F.col("month").isin(_months(spark, f"{root}/events", batch_id))))
     days.write.mode("overwrite").partitionBy("month").parquet(f"{root}/days/batch={batch_id}")
-    checksum.coalesce(1).write.mode("overwrite").parquet(f"{root}/merged/batch={batch_id}")
+    merged = spark.createDataFrame([(checksum.get["events"], checksum.get["hashes"])], CHECKSUM)
+    merged.coalesce(1).write.mode("overwrite").parquet(f"{root}/merged/batch={batch_id}")
 
 
 def read_customer_days(spark: SparkSession, root: str) -> DataFrame:
     """The current table: customer_id, day, logins, minutes, transactions, amount, feature_uses and features."""
-    days = read_batches(spark, f"{root}/days", complete_batches(spark, f"{root}/days"), DAYS)
-    newest = days.groupBy("month").agg(F.max("batch").alias("batch"))
-    return days.join(F.broadcast(newest), ["month", "batch"]).drop("month", "batch")
+    folder = f"{root}/days"
+    # Batches come in rising order, so the newest one that has a month stays.
+    newest = {month: batch for batch in complete_batches(spark, folder) for month in _months(spark, folder, batch)}
+    if newest:
+        days = spark.read.schema(DAYS).option("basePath", folder).parquet(*[f"{folder}/batch={b}/month={m}" for m, b in newest.items()])
+    else:
+        days = spark.createDataFrame([], DAYS)
+    return days.drop("month", "batch")
