@@ -6,9 +6,10 @@ from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from usagescope.operators.retention import retention_test_readout
-from usagescope.sources import read_bank_tables, replace_table
+from usagescope.sources import read_bank_tables, repair, replace_table
 from usagescope.sources.customer_days import merge_customer_days, read_customer_days
 from usagescope.sources.extract import pseudonymised_extract
 from usagescope.sources.incremental import login_rollup_of, merge_login_batch, read_rollup
@@ -67,6 +68,31 @@ def test_repair_reports_and_writes_changes(spark, bank, tmp_path):
     assert _rows(clean.logins.select("login_id", "login_date")) == [(1, None), (1, None), (2, "2026-03-05"), (3, None)]
 
 
+def test_repair_reads_odd_dates_and_names(spark):
+    dates = {
+        "2026-03-05": "2026-03-05", "0000-01-01": "0000-01-01", "2026-03-5 ": None, "2026-03-5T": None, "2026-02-30": None, "+10000-01-01": None,
+        "10000-01-01": None, "2026-03-05\n": "2026-03-05", "30-02-2026": None, "2026-03": None, "": None, None: None,
+    }
+    rows = spark.createDataFrame([(d,) for d in dates], "text string")
+    assert {r["text"]: r["clean"] for r in rows.select("text", repair.clean_date("text").alias("clean")).collect()} == dates
+    names = {"KZN": "KZN", "kzn ": "KZN", "K ZN": None, "Free  State": "Free State", "": None, None: None}
+    rows = spark.createDataFrame([(n,) for n in names], "text string")
+    assert {r["text"]: r["clean"] for r in rows.select("text", repair.clean_name("text", repair.PROVINCES).alias("clean")).collect()} == names
+
+
+def test_repair_takes_only_odd_values_apart(spark, monkeypatch):
+    def fail(*_):
+        return F.raise_error(F.lit("taken apart"))
+
+    monkeypatch.setattr(repair, "iso_day", fail)
+    monkeypatch.setattr(repair.F, "try_element_at", fail)
+    rows = spark.createDataFrame([("2026-03-05", "KZN"), ("0999-12-31", "Free State")], "day string, province string")
+    clean = rows.select(repair.clean_date("day"), repair.clean_name("province", repair.PROVINCES))
+    assert _rows(clean) == _rows(rows)
+    with pytest.raises(Exception, match="taken apart"):
+        rows.select(repair.clean_name(F.lower("province"), repair.PROVINCES)).collect()
+
+
 def test_extract_holds_rare_profiles_back(spark, bank, tmp_path):
     target = str(tmp_path / "extract")
     people = pseudonymised_extract(spark, bank, target, k=5)

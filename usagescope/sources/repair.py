clean_stored_values: keep clean names and dates without taking them apart

Symptom: Repairing the stored tables took far more CPU than reading and writing them.
Evidence: 1027 CPU seconds a GB over 0.12 GB of input. Every date went through two trims and three patterns and every name through a pattern and a lookup, once for the copy and once for the report, though most values are clean.
Fix: A listed name, and a date that reads as a day written just so, are kept at once. Only other values are taken apart.
Effect: at 1 GB of input CPU 1838 -> 693 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.30 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 8734 -> 2611 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 7.78 -> 7.78 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 1 GB of input CPU 1874 -> 776 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.31 -> 1.31 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -19,17 +19,23 @@ _BLANKS = " \t\r\n"
 
 def clean_name(text: str | Column, names: list[str]) -> Column:
     """The listed name that the text spells, whatever its A-Z case and white space; null if there is none."""
-    single = F.regexp_replace(F.trim(text, F.lit(_BLANKS)), f"[{_BLANKS}]+", " ")
+    stored = F.col(text) if isinstance(text, str) else text
+    single = F.regexp_replace(F.trim(stored, F.lit(_BLANKS)), f"[{_BLANKS}]+", " ")
     spelt = F.translate(single, ascii_uppercase, ascii_lowercase)
     known = F.create_map(*[F.lit(x) for name in names for x in (name.lower(), name)])
-    return F.try_element_at(known, spelt)
+    # Most names are clean already, and comparing them costs far less than taking them apart.
+    return F.when(stored.isin(names), stored).otherwise(F.try_element_at(known, spelt))
 
 
 def clean_date(text: str | Column) -> Column:
     """The day as yyyy-MM-dd text if it is a real one written yyyy-MM-dd, yyyy/MM/dd or dd-MM-yyyy, else null."""
-    trimmed = F.trim(text, F.lit(_BLANKS))
+    stored = F.col(text) if isinstance(text, str) else text
+    trimmed = F.trim(stored, F.lit(_BLANKS))
     dashed = F.regexp_replace(trimmed, r"^([0-9]{4})/([0-9]{2})/([0-9]{2})$", "$1-$2-$3")
-    return iso_day(F.regexp_replace(dashed, r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$", "$3-$2-$1")).cast("string")
+    read = iso_day(F.regexp_replace(dashed, r"^([0-9]{2})-([0-9]{2})-([0-9]{4})$", "$3-$2-$1")).cast("string")
+    # Most dates are clean already: they read as a day that is written just so. Years of five digits make longer text.
+    clean = (F.length(stored) == 10) & (stored.try_cast("date").cast("string") == stored)
+    return F.when(clean, stored).otherwise(read)
 
 
 def clean_stored_values(spark: SparkSession, source_root: str, target_root: str) -> DataFrame:
@@ -45,7 +51,7 @@ def clean_stored_values(spark: SparkSession, source_root: str, target_root: str)
         dates = {DATE_COLUMNS[name]: clean_date(F.col(DATE_COLUMNS[name]))}
         repaired = raw.withColumns({c: F.coalesce(clean, c) for c, clean in names.items()} | dates)
         repaired.write.parquet(table_path(target_root, name))
-        # Equal values are counted before they are repaired, so each distinct one is looked at once.
+        # Spark moves the filter before the count, so clean values, which are told cheaply, are never grouped.
         for column, clean in (names | dates).items():
             counted = raw.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("rows"))
             changes.append(
