@@ -14,11 +14,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from usagescope.functions import iso_day, months_index
 from usagescope.sources.incremental import complete_batches, read_batches
-from usagescope.sources.storage import path_exists
+from usagescope.sources.storage import hadoop_path, path_exists
 from usagescope.streaming.jobs import store_first
 
 _ROWS = "customer_id long, day date, login_id long, month int, batch long"
-_ARRIVED = "customer_id long, day date, login_id long, batch long"
 _COUNTS = "day date, logins long, converted long"
 
 
@@ -36,19 +35,20 @@ def login_conversion(rows: DataFrame) -> DataFrame:
 
 def _count_touched_days(root: str):
     def run(spark: SparkSession, batch_id: int) -> None:
-        batch = read_batches(spark, f"{root}/arrived", [batch_id], _ARRIVED).drop("batch")
-        # A micro-batch that is run again holds the same rows and replaces its own files.
-        batch.withColumns({"month": months_index("day"), "batch": F.lit(batch_id)}).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("month", "batch").parquet(f"{root}/rows")
-        # A transaction also touches the day before it. There are no more such days than the calendar has.
-        days = batch.select(F.explode(F.array("day", F.date_sub("day", 1))).alias("day")).distinct()
+        fs, found = hadoop_path(spark, f"{root}/rows/month=*/batch={batch_id}")
+        stored = [status.getPath().toString() for status in fs.globStatus(found) or []]
+        if not stored:
+            return
+        reader = spark.read.schema(_ROWS).option("basePath", f"{root}/rows")
+        # A transaction also touches the day before it. There are no more such days than the calendar has. They are held as
+        # numbers, because Python has no year 0.
+        days = reader.parquet(*stored).select(F.explode(F.array("day", F.date_sub("day", 1))).alias("day")).distinct()
         # Transactions of the day after a touched day are needed too, and may lie in the next month.
-        months = days.select(F.explode(F.array(months_index("day"), months_index(F.date_add("day", 1)))).alias("month")).distinct().collect()
-        paths = [p for p in (f"{root}/rows/month={r['month']}" for r in months) if path_exists(spark, p)]
-        if paths:
-            rows = spark.read.schema(_ROWS).option("basePath", f"{root}/rows").parquet(*paths)
-            login_conversion(rows).join(F.broadcast(days), "day", "left_semi").write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
+        touched = days.select(F.unix_date("day"), months_index("day"), months_index(F.date_add("day", 1))).collect()
+        months = sorted({month for _, *around in touched for month in around})
+        rows = reader.parquet(*[p for p in (f"{root}/rows/month={m}" for m in months) if path_exists(spark, p)])
+        days = spark.range(1).select(F.explode(F.lit([day for day, *_ in touched])).alias("day")).select(F.date_from_unix_date("day").alias("day"))
+        login_conversion(rows).join(F.broadcast(days), "day", "left_semi").write.mode("overwrite").parquet(f"{root}/counts/batch={batch_id}")
 
     return run
 
@@ -60,8 +60,8 @@ def stream_login_conversion(logins: DataFrame, transactions: DataFrame, root: st
     """
     visits = logins.select("customer_id", iso_day("login_date").alias("day"), "login_id").where("login_id is not null")
     paid = transactions.select("customer_id", iso_day("transaction_date").alias("day"), F.lit(None).cast("long").alias("login_id"))
-    rows = visits.unionByName(paid).where("customer_id is not null and day is not null")
-    writer = rows.writeStream.foreachBatch(store_first(rows, f"{root}/arrived", _count_touched_days(root))).option("checkpointLocation", checkpoint).queryName("login_conversion")
+    rows = visits.unionByName(paid).where("customer_id is not null and day is not null").withColumn("month", months_index("day"))
+    writer = rows.writeStream.foreachBatch(store_first(rows, f"{root}/rows", _count_touched_days(root), by="month")).option("checkpointLocation", checkpoint).queryName("login_conversion")
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 minutes")).start()
 
 
